@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.config import RunParams
-from tarmac.plans import daily
+from tarmac.plans import daily, fleet, reports
 from tarmac.plans.models import ModelSet
 from tarmac.sources import Sources, current_bookings as _current_bookings
 from tarmac.sources import current_customers as _current_customers
@@ -105,3 +105,153 @@ def daily_status_breakdown(spark, source_dir, params=None) -> DataFrame:
 def rolling_operations_metrics(spark, source_dir, params=None) -> DataFrame:
     """Trailing 7, 30 and 90 day sums of flights, orders and cancellations."""
     return daily.rolling_operations(models(spark, source_dir, params).daily_aggregations)
+
+
+# Reports ---------------------------------------------------------------------
+
+def _m(spark, source_dir, params=None) -> ModelSet:
+    return models(spark, source_dir, params)
+
+
+def weekly_metrics(spark, source_dir, params=None) -> DataFrame:
+    """Flights, orders, customers and revenue per ISO week of flight date."""
+    m = _m(spark, source_dir, params)
+    return reports.weekly_metrics(m.trips_enriched, m.orders_refined)
+
+
+def monthly_metrics(spark, source_dir, params=None) -> DataFrame:
+    """Operations and revenue per calendar month of flight date."""
+    m = _m(spark, source_dir, params)
+    return reports.monthly_metrics(m.trips_enriched, m.orders_refined)
+
+
+def route_performance(spark, source_dir, params=None) -> DataFrame:
+    """Flights, seats, orders, revenue and duration per route."""
+    m = _m(spark, source_dir, params)
+    return reports.route_performance(m.trips_enriched, m.orders_refined, m.airplane_details)
+
+
+def route_daily_revenue(spark, source_dir, params=None) -> DataFrame:
+    """Orders and revenue per route and flight date."""
+    m = _m(spark, source_dir, params)
+    return reports.route_daily_revenue(m.trips_enriched, m.orders_refined)
+
+
+def trip_load_factor(spark, source_dir, params=None) -> DataFrame:
+    """Live seats sold against capacity per trip."""
+    m = _m(spark, source_dir, params)
+    return reports.trip_load_factor(m.current_trips, m.current_bookings, m.airplane_details)
+
+
+def overbooked_trips(spark, source_dir, params=None) -> DataFrame:
+    """Trips that sold more live seats than their airplane holds."""
+    m = _m(spark, source_dir, params)
+    lf = reports.trip_load_factor(m.current_trips, m.current_bookings, m.airplane_details)
+    return reports.overbooked_trips(lf, m.current_trips)
+
+
+def airplane_utilization(spark, source_dir, params=None) -> DataFrame:
+    """Flights, block hours and revenue per airplane and month."""
+    m = _m(spark, source_dir, params)
+    return reports.airplane_utilization(m.trips_enriched, m.orders_refined, m.sources.airplanes)
+
+
+def manufacturer_revenue_rollup(spark, source_dir, params=None) -> DataFrame:
+    """Revenue by manufacturer, size class and month with subtotals."""
+    m = _m(spark, source_dir, params)
+    return reports.manufacturer_revenue_rollup(m.current_trips, m.orders_refined,
+                                               m.airplane_details)
+
+
+def customer_group_revenue(spark, source_dir, params=None) -> DataFrame:
+    """Spend, bookings and loyalty mix per customer group."""
+    m = _m(spark, source_dir, params)
+    return reports.customer_group_revenue(m.customer_aggregations, m.sources.customer_groups)
+
+
+def top_customers_by_spend(spark, source_dir, params=None) -> DataFrame:
+    """The 100 customers with the highest spend."""
+    return reports.top_customers_by_spend(_m(spark, source_dir, params).customer_aggregations)
+
+
+def top_customers_per_group(spark, source_dir, params=None) -> DataFrame:
+    """The five customers with the most bookings in each group."""
+    return reports.top_customers_per_group(_m(spark, source_dir, params).customer_aggregations)
+
+
+def customer_tier_distribution(spark, source_dir, params=None) -> DataFrame:
+    """Customers and spend per loyalty tier."""
+    return reports.customer_tier_distribution(
+        _m(spark, source_dir, params).customer_aggregations)
+
+
+def customer_cohort_retention(spark, source_dir, params=None) -> DataFrame:
+    """Monthly cohorts by first flight and their later activity."""
+    return reports.customer_cohort_retention(_m(spark, source_dir, params).orders_refined)
+
+
+def customer_flight_gaps(spark, source_dir, params=None) -> DataFrame:
+    """Days between each customer's consecutive flight dates."""
+    return reports.customer_flight_gaps(_m(spark, source_dir, params).orders_refined)
+
+
+def time_of_day_revenue(spark, source_dir, params=None) -> DataFrame:
+    """Orders and revenue by weekday and departure bucket."""
+    m = _m(spark, source_dir, params)
+    return reports.time_of_day_revenue(m.trips_enriched, m.orders_refined)
+
+
+def late_arriving_bookings(spark, source_dir, params=None) -> DataFrame:
+    """Booking deliveries that arrived after departure."""
+    m = _m(spark, source_dir, params)
+    return reports.late_arriving_bookings(m.sources.bookings, m.current_trips)
+
+
+def load_lag_percentiles(spark, source_dir, params=None) -> DataFrame:
+    """Approximate delivery-lag percentiles per departure month."""
+    m = _m(spark, source_dir, params)
+    return reports.load_lag_percentiles(m.sources.bookings, m.current_trips)
+
+
+def booking_lead_time(spark, source_dir, params=None) -> DataFrame:
+    """Days from first delivery to departure, per departure month."""
+    m = _m(spark, source_dir, params)
+    return reports.booking_lead_time(m.sources.bookings, m.current_trips)
+
+
+def approx_daily_distinct_customers(spark, source_dir, params=None) -> DataFrame:
+    """Estimated distinct customers per flight date."""
+    return reports.approx_daily_distinct_customers(_m(spark, source_dir, params).orders_refined)
+
+
+def approx_route_price_quantiles(spark, source_dir, params=None) -> DataFrame:
+    """Approximate median and 95th-percentile price per route."""
+    m = _m(spark, source_dir, params)
+    return reports.approx_route_price_quantiles(m.trips_enriched, m.orders_refined)
+
+
+def approx_top_routes(spark, source_dir, params=None) -> DataFrame:
+    """The 20 heaviest routes by orders."""
+    m = _m(spark, source_dir, params)
+    return reports.approx_top_routes(m.trips_enriched, m.orders_refined)
+
+
+def customers_sharing_email(spark, source_dir, params=None) -> DataFrame:
+    """Customers whose emails match ignoring case and outer blanks."""
+    return reports.customers_sharing_email(_m(spark, source_dir, params).current_customers)
+
+
+def city_name_variants(spark, source_dir, params=None) -> DataFrame:
+    """City names differing only in case or outer blanks."""
+    return reports.city_name_variants(_m(spark, source_dir, params).current_trips)
+
+
+def model_spec_conflicts(spark, source_dir, params=None) -> DataFrame:
+    """Airplane model keys with conflicting specifications."""
+    src = Sources(spark, source_dir)
+    return reports.model_spec_conflicts(src.airplane_models, src.airplanes)
+
+
+def fleet_mix_summary(spark, source_dir, params=None) -> DataFrame:
+    """Airplanes and seats per manufacturer, size and range class."""
+    return fleet.fleet_mix_summary(_m(spark, source_dir, params).airplane_details)
