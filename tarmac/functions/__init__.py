@@ -26,6 +26,7 @@ from tarmac.functions.columns import (
     seat_position,
     seat_row,
     status_flag,
+    strip_blanks,
     time_of_day_category,
     utc_date,
     week_start,

@@ -14,7 +14,7 @@ __all__ = [
     "time_of_day_category", "route", "airplane_size_category",
     "airplane_range_category", "whole_months_between", "customer_tier",
     "is_frequent_flyer", "month_start", "week_start", "whole_minutes_between",
-    "whole_hours_between", "null_safe_differs", "end_date_or_open",
+    "whole_hours_between", "null_safe_differs", "end_date_or_open", "strip_blanks",
 ]
 
 # Order status values, matched exactly (case and blanks matter).
@@ -184,3 +184,8 @@ def null_safe_differs(a: Column, b: Column) -> Column:
 def end_date_or_open(end: Column | str) -> Column:
     """End date of a trip; a missing end counts as a far-future date."""
     return F.coalesce(F.to_date(_col(end)), F.lit(OPEN_END_DATE))
+
+
+def strip_blanks(c: Column | str) -> Column:
+    """Remove leading and trailing white space, Unicode white space included."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")

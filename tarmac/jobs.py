@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.config import RunParams
-from tarmac.plans import daily, fleet, reports
+from tarmac.operators import history
+from tarmac.plans import daily, fleet, quality, reports, runs
 from tarmac.plans.models import ModelSet
+from tarmac.session import storage_root
+from tarmac.sinks import export
+from tarmac.sinks.table_store import TableStore, run_id_of
+from tarmac.sources import model_json, sheets
 from tarmac.sources import Sources, current_bookings as _current_bookings
 from tarmac.sources import current_customers as _current_customers
 from tarmac.sources import current_trips as _current_trips
@@ -255,3 +260,139 @@ def model_spec_conflicts(spark, source_dir, params=None) -> DataFrame:
 def fleet_mix_summary(spark, source_dir, params=None) -> DataFrame:
     """Airplanes and seats per manufacturer, size and range class."""
     return fleet.fleet_mix_summary(_m(spark, source_dir, params).airplane_details)
+
+
+# Data quality -------------------------------------------------------------------
+
+def source_quality_report(spark, source_dir, params=None) -> DataFrame:
+    """Failures of each of the 24 declared source assertions."""
+    return quality.source_quality_report(Sources(spark, source_dir))
+
+
+def check_no_negative_price(spark, source_dir, params=None) -> DataFrame:
+    """Each negative booking price with its number of rows."""
+    return quality.check_no_negative_price(Sources(spark, source_dir).bookings)
+
+
+def check_unique_keys(spark, source_dir, params=None) -> DataFrame:
+    """Source key values delivered more than once."""
+    return quality.check_unique_keys(Sources(spark, source_dir))
+
+
+def check_not_null(spark, source_dir, params=None) -> DataFrame:
+    """NULL rows per required source column."""
+    return quality.check_not_null_report(Sources(spark, source_dir))
+
+
+def check_accepted_status(spark, source_dir, params=None) -> DataFrame:
+    """Order status values outside the accepted ones."""
+    return quality.check_accepted_status(Sources(spark, source_dir).bookings)
+
+
+def check_min_seats(spark, source_dir, params=None) -> DataFrame:
+    """Airplane model rows with fewer than one seat."""
+    return quality.check_min_seats(Sources(spark, source_dir).airplane_models)
+
+
+def referential_integrity_report(spark, source_dir, params=None) -> DataFrame:
+    """Dangling references along every link between the sources."""
+    return quality.referential_integrity_report(Sources(spark, source_dir))
+
+
+def trip_sanity_report(spark, source_dir, params=None) -> DataFrame:
+    """Current trips with impossible schedules or routes."""
+    src = Sources(spark, source_dir)
+    return quality.trip_sanity_report(_current_trips(src.trips), src.airplanes)
+
+
+def seat_conflicts(spark, source_dir, params=None) -> DataFrame:
+    """Seats held by more than one live order on a trip."""
+    return quality.seat_conflicts(_current_bookings(Sources(spark, source_dir).bookings))
+
+
+def duplicate_delivery_report(spark, source_dir, params=None) -> DataFrame:
+    """Exact re-deliveries and conflicting versions per source table."""
+    return quality.duplicate_delivery_report(Sources(spark, source_dir))
+
+
+def quarantine_invalid_bookings(spark, source_dir, params=None,
+                                store: TableStore | None = None) -> DataFrame:
+    """Split current orders into valid and quarantined orders, store both
+    tables and return the stored quarantine."""
+    src = Sources(spark, source_dir)
+    params = params or RunParams()
+    store = store or TableStore(spark, storage_root(spark))
+    valid, quarantined = quality.split_bookings(_current_bookings(src.bookings),
+                                                src.customers, src.trips)
+    run_id = run_id_of(params.run_ts)
+    store.write("bookings_quarantine", quarantined, run_id)
+    store.write("bookings_valid", valid, run_id)
+    return store.read("bookings_quarantine")
+
+
+# Delivery history --------------------------------------------------------------
+
+def booking_status_history(spark, source_dir, params=None) -> DataFrame:
+    """Each order's status changes over its deliveries."""
+    return history.status_history(Sources(spark, source_dir).bookings)
+
+
+def customer_history_versions(spark, source_dir, params=None) -> DataFrame:
+    """Every version of each customer's profile with its validity."""
+    return history.customer_versions(Sources(spark, source_dir).customers)
+
+
+def trip_reschedule_history(spark, source_dir, params=None) -> DataFrame:
+    """Every schedule change of each trip."""
+    return history.schedule_changes(Sources(spark, source_dir).trips)
+
+
+# Ingestion -------------------------------------------------------------------------
+
+def ingest_booking_sheets(spark, source_dir, params=None,
+                          store: TableStore | None = None) -> DataFrame:
+    """Type spreadsheet rows, store good rows and a quarantine of bad ones,
+    adding only file rows not stored yet; returns the stored good rows."""
+    params = params or RunParams()
+    store = store or TableStore(spark, storage_root(spark))
+    rows = Sources(spark, source_dir).booking_sheet_rows
+    good, bad = sheets.ingest_sheet_rows(rows, params.run_ts)
+    run_id = run_id_of(params.run_ts)
+    if not store.committed_in("booking_sheets", run_id):
+        if store.exists("booking_sheets"):
+            good = sheets.new_rows_only(good, store.read("booking_sheets"))
+            bad = sheets.new_rows_only(bad, store.read("booking_sheets_quarantine"))
+        store.append("booking_sheets_quarantine", bad, run_id)
+        store.append("booking_sheets", good, run_id)
+    return store.read("booking_sheets")
+
+
+def flatten_airplane_model_json(spark, source_dir, params=None,
+                                store: TableStore | None = None) -> DataFrame:
+    """Flatten nested specification lines into one row per model, storing
+    the flattened table and the report of unparsable lines."""
+    params = params or RunParams()
+    store = store or TableStore(spark, storage_root(spark))
+    lines = Sources(spark, source_dir).airplane_model_json
+    run_id = run_id_of(params.run_ts)
+    store.write("airplane_model_json_rejects", model_json.unparsable_lines(lines), run_id)
+    store.write("airplane_models_flat", model_json.flatten_model_docs(lines), run_id)
+    return store.read("airplane_models_flat")
+
+
+# Stored runs and exports ---------------------------------------------------------
+
+def run_full_build(spark, source_dir, params=None,
+                   store: TableStore | None = None) -> DataFrame:
+    """Build and store all eleven models; rows per stored table."""
+    store = store or TableStore(spark, storage_root(spark))
+    return runs.run_full_build(Sources(spark, source_dir), store, params or RunParams())
+
+
+def export_orders_by_flight_month(spark, source_dir, params=None,
+                                  path: str | None = None) -> DataFrame:
+    """Write refined orders into one folder per flight month; rows and
+    revenue per folder."""
+    path = path or f"{storage_root(spark)}/orders_by_flight_month"
+    export.export_by_flight_month(models(spark, source_dir, params).orders_refined, path)
+    return export.month_folder_summary(spark, path)

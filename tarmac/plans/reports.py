@@ -409,19 +409,11 @@ def approx_top_routes(trips: DataFrame, orders: DataFrame, n: int = 20) -> DataF
 
 # Dirty-data finders ---------------------------------------------------------------
 
-_OUTER_SPACE = r"^\s+|\s+$"
-
-
-def strip_unicode(c) -> F.Column:
-    """Remove leading and trailing white space (Unicode white space)."""
-    return F.regexp_replace(c, "(?U)" + _OUTER_SPACE, "")
-
-
 def customers_sharing_email(current_customers: DataFrame) -> DataFrame:
     """Normalized emails (outer blanks removed, lower case) held by two or
     more distinct customers, with their ids ascending."""
     pairs = (current_customers.filter(F.col("email").isNotNull())
-             .select(F.lower(strip_unicode(F.col("email"))).alias("email_normalized"),
+             .select(F.lower(tf.strip_blanks(F.col("email"))).alias("email_normalized"),
                      "customer_id").distinct())
     return (pairs.groupBy("email_normalized").agg(
         F.count(F.lit(1)).alias("n_customers"),
@@ -435,7 +427,7 @@ def city_name_variants(current_trips: DataFrame) -> DataFrame:
     cities = (current_trips.select("trip_id", F.col("origin_city").alias("city"))
               .unionByName(current_trips.select("trip_id", F.col("destination_city").alias("city")))
               .filter(F.col("city").isNotNull())
-              .withColumn("city_normalized", F.lower(strip_unicode(F.col("city")))))
+              .withColumn("city_normalized", F.lower(tf.strip_blanks(F.col("city")))))
     spellings = (cities.select("city_normalized", "city").distinct()
                  .groupBy("city_normalized").agg(
                      F.count(F.lit(1)).alias("n_spellings"),
