@@ -47,6 +47,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: dict[str, list[dict]] = {}
 
     def _data_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/data/version={version:06d}"
@@ -56,34 +57,51 @@ class TableStore:
         return base if version is None else f"{base}/version={version:06d}"
 
     def commits(self, name: str) -> list[dict]:
-        """Commit records of a table, oldest first (a few rows per table)."""
-        try:
-            records = self.spark.read.schema(COMMIT_READ_SCHEMA).parquet(
-                self._commit_path(name))
-        except AnalysisException:
-            return []
-        return [r.asDict() for r in records.orderBy("version").collect()]
+        """Commit records of a table, oldest first (a few rows per table).
+
+        The log is read once per store object and then kept up to date by
+        its own writes; a store has one writer at a time.
+        """
+        if name not in self._log:
+            try:
+                records = self.spark.read.schema(COMMIT_READ_SCHEMA).parquet(
+                    self._commit_path(name))
+                self._log[name] = [r.asDict() for r in records.orderBy("version").collect()]
+            except AnalysisException:
+                self._log[name] = []
+        return list(self._log[name])
+
+    def refresh(self) -> None:
+        """Forget the cached commit logs (after another writer committed)."""
+        self._log.clear()
 
     def latest_commit(self, name: str) -> dict | None:
         records = self.commits(name)
         return records[-1] if records else None
 
-    def exists(self, name: str) -> bool:
-        return self.latest_commit(name) is not None
-
-    def _live_commits(self, name: str) -> list[dict]:
-        """The latest replacing commit and the appends after it."""
+    def exists(self, name: str, before_run: str | None = None) -> bool:
+        return bool(self._live_commits(name, before_run))
+
+    def _live_commits(self, name: str, before_run: str | None = None) -> list[dict]:
+        """The latest replacing commit and the appends after it, optionally
+        as the table stood before ``before_run`` first committed to it."""
+        history = self.commits(name)
+        if before_run is not None:
+            ran = [c["version"] for c in history if c["run_id"] == before_run]
+            if ran:
+                history = [c for c in history if c["version"] < min(ran)]
         live: list[dict] = []
-        for commit in self.commits(name):
+        for commit in history:
             if commit["kind"] == "replace":
                 live = [commit]
             else:
                 live.append(commit)
         return live
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of its latest commit."""
-        live = self._live_commits(name)
+    def read(self, name: str, before_run: str | None = None) -> DataFrame:
+        """The table as of its latest commit, or as it stood before run
+        ``before_run`` wrote to it (to replay that run)."""
+        live = self._live_commits(name, before_run)
         if not live:
             raise KeyError(f"table {name!r} has no committed version under {self.root}")
         paths = [self._data_path(name, c["version"]) for c in live]
@@ -116,10 +134,14 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         row_count = self.spark.read.parquet(path).count()
+        committed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame(
-            [(name, run_id, kind, row_count, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            COMMIT_SCHEMA)
+            [(name, run_id, kind, row_count, committed_at)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(self._commit_path(name, version))
+        self.commits(name)
+        self._log[name].append({"table_name": name, "run_id": run_id, "kind": kind,
+                                "row_count": row_count, "committed_at": committed_at,
+                                "version": version})
         return version
 
     def row_count(self, name: str) -> int:
