@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.config import RunParams
 from tarmac.operators import history
-from tarmac.plans import daily, fleet, quality, reports, runs
+from tarmac.plans import daily, fleet, learning, network, quality, reports, runs
 from tarmac.plans.models import ModelSet
 from tarmac.session import storage_root
 from tarmac.sinks import export
@@ -396,3 +396,48 @@ def export_orders_by_flight_month(spark, source_dir, params=None,
     path = path or f"{storage_root(spark)}/orders_by_flight_month"
     export.export_by_flight_month(models(spark, source_dir, params).orders_refined, path)
     return export.month_folder_summary(spark, path)
+
+
+# Route network -----------------------------------------------------------------------
+
+def connecting_itineraries(spark, source_dir, params=None) -> DataFrame:
+    """Two-leg connections per city triple and departure date."""
+    return network.connecting_itineraries(_current_trips(Sources(spark, source_dir).trips))
+
+
+def airplane_schedule_overlaps(spark, source_dir, params=None) -> DataFrame:
+    """Pairs of trips of one airplane with overlapping flight times."""
+    return network.airplane_schedule_overlaps(_current_trips(Sources(spark, source_dir).trips))
+
+
+def route_reachability(spark, source_dir, params=None) -> DataFrame:
+    """Cities reachable from each city and the fewest legs needed."""
+    return network.route_reachability(spark, _current_trips(Sources(spark, source_dir).trips))
+
+
+def city_hub_rank(spark, source_dir, params=None) -> DataFrame:
+    """Cities ranked by a damped random-walk score over flown routes."""
+    return network.city_hub_rank(_current_trips(Sources(spark, source_dir).trips))
+
+
+# Learned models ------------------------------------------------------------------------
+
+def customer_segments(spark, source_dir, params=None) -> DataFrame:
+    """Customers grouped by spend, frequency, recency and cancellations."""
+    m = _m(spark, source_dir, params)
+    return learning.customer_segments(m.customer_aggregations, m.params.as_of)
+
+
+def cancellation_risk_model(spark, source_dir, params=None) -> DataFrame:
+    """Open orders scored with their learned probability of cancellation."""
+    m = _m(spark, source_dir, params)
+    features = learning.order_features(m.sources.bookings, m.current_bookings,
+                                       m.trips_enriched, m.airplane_details)
+    return learning.cancellation_risk(features)
+
+
+def daily_revenue_forecast(spark, source_dir, params=None) -> DataFrame:
+    """Daily revenue forecast for the 90 days from the run date."""
+    m = _m(spark, source_dir, params)
+    return learning.daily_revenue_forecast(spark, m.daily_aggregations, m.params.as_of,
+                                           m.params.spine_start)
