@@ -433,7 +433,7 @@ def cancellation_risk_model(spark, source_dir, params=None) -> DataFrame:
     m = _m(spark, source_dir, params)
     features = learning.order_features(m.sources.bookings, m.current_bookings,
                                        m.trips_enriched, m.airplane_details)
-    return learning.cancellation_risk(features)
+    return learning.cancellation_risk(features, m.params.as_of)
 
 
 def daily_revenue_forecast(spark, source_dir, params=None) -> DataFrame:

@@ -369,14 +369,33 @@ def booking_lead_time(bookings: DataFrame, current_trips: DataFrame) -> DataFram
 
 # Approximate aggregates --------------------------------------------------------
 
-def approx_daily_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per flight date: exact orders and a HyperLogLog++ estimate of distinct
-    customers (relative standard deviation ``rsd``)."""
-    return (orders.filter(F.col("flight_date").isNotNull() & F.col("customer_id").isNotNull())
-            .groupBy("flight_date").agg(
-                F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-                F.count(F.lit(1)).alias("n_orders"))
-            .select("flight_date", "approx_customers", "n_orders"))
+# Below this estimate a sketch's error of one or two customers can exceed a
+# few percent, so such dates are counted exactly.
+EXACT_BELOW = 1000
+
+
+def approx_daily_distinct_customers(orders: DataFrame, rsd: float = 0.01,
+                                    exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per flight date: exact orders and distinct customers estimated with
+    HyperLogLog++ (relative standard deviation ``rsd``).
+
+    The sketches are merged on the map side, so the shuffle carries one
+    small sketch per date and task. Dates whose estimate is below
+    ``exact_below`` are recounted exactly from the orders of those dates
+    only, where an exact count is cheap and a sketch's absolute error is
+    large relative to the count.
+    """
+    rows = orders.filter(F.col("flight_date").isNotNull() & F.col("customer_id").isNotNull()) \
+        .select("flight_date", "customer_id")
+    sketched = rows.groupBy("flight_date").agg(
+        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+        F.count(F.lit(1)).alias("n_orders"))
+    small = sketched.filter(F.col("approx_customers") < exact_below).select("flight_date")
+    exact = (rows.join(small, "flight_date", "left_semi").groupBy("flight_date")
+             .agg(F.countDistinct("customer_id").alias("_exact")))
+    return sketched.join(exact, "flight_date", "left").select(
+        "flight_date", F.coalesce("_exact", "approx_customers").alias("approx_customers"),
+        "n_orders")
 
 
 def approx_route_price_quantiles(trips: DataFrame, orders: DataFrame,
@@ -424,10 +443,10 @@ def customers_sharing_email(current_customers: DataFrame) -> DataFrame:
 def city_name_variants(current_trips: DataFrame) -> DataFrame:
     """City names that differ only in case or outer blanks, with their
     spellings and the trips using any of them."""
-    cities = (current_trips.select("trip_id", F.col("origin_city").alias("city"))
-              .unionByName(current_trips.select("trip_id", F.col("destination_city").alias("city")))
-              .filter(F.col("city").isNotNull())
-              .withColumn("city_normalized", F.lower(tf.strip_blanks(F.col("city")))))
+    cities = (current_trips.select(
+        "trip_id", F.explode(F.array("origin_city", "destination_city")).alias("city"))
+        .filter(F.col("city").isNotNull())
+        .withColumn("city_normalized", F.lower(tf.strip_blanks(F.col("city")))))
     spellings = (cities.select("city_normalized", "city").distinct()
                  .groupBy("city_normalized").agg(
                      F.count(F.lit(1)).alias("n_spellings"),

@@ -13,8 +13,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
+# Settings the results depend on. Timestamps are UTC instants and dates are
+# taken in UTC. A union of inputs that were each shuffled on the same key may
+# otherwise be treated as already partitioned by that key, which adaptive
+# execution can break by coalescing the inputs' partitions differently; the
+# jobs union such inputs, so a union is always re-partitioned.
+REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
+RECOMMENDED_CONF = {
+    **REQUIRED_CONF,
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +33,14 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_required_conf(spark: SparkSession) -> SparkSession:
+    """Set the settings the results depend on (see ``REQUIRED_CONF``)."""
+    for key, value in REQUIRED_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     """Set the runtime SQL settings the jobs expect on an existing session."""
     for key, value in RECOMMENDED_CONF.items():

@@ -4,33 +4,33 @@ Sources are delivered again and again: exact copies, reloaded profiles,
 rescheduled trips and orders whose status moved on. The current row of a key
 is its latest delivery by ``loaded_at``.
 
-The reduction is a grouped ``max`` over a struct that leads with
-``loaded_at``: Spark aggregates it partially on the map side before the
-shuffle, so a key that holds a large share of all rows is reduced inside each
-task instead of landing whole in one task. Ties between differing rows at the
-same ``loaded_at`` resolve to the greatest whole row, so repeated runs pick
-the same row.
+The reduction keeps the first row per key by descending ``loaded_at``
+(``row_number() == 1``). Spark plans it with a partial group limit before
+the shuffle: every task first keeps one row per key, so a key that holds a
+large share of all rows is reduced inside each task instead of landing whole
+in one task. Because it is a window and not an aggregate over whole rows,
+Catalyst still prunes the columns a consumer does not read down to the scan.
+Differing rows of one key with the same ``loaded_at`` may resolve to either
+row unless ``tie_breakers`` name columns that order them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, key: str, order_col: str = "loaded_at") -> DataFrame:
+def latest_by_key(df: DataFrame, key: str, order_col: str = "loaded_at",
+                  tie_breakers: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``order_col``.
 
     Columns and their order are kept as in ``df``.
     """
-    cols = df.columns
-    rest = [c for c in cols if c not in (key, order_col)]
-    latest = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct(order_col, *rest)).alias("_row"))
-    )
-    return latest.select(*[F.col(key) if c == key else F.col(f"_row.{c}") for c in cols])
+    order = [F.col(order_col).desc()] + [F.col(c).desc() for c in tie_breakers]
+    w = Window.partitionBy(key).orderBy(*order)
+    return (df.filter(F.col(key).isNotNull())
+            .withColumn("_latest", F.row_number().over(w))
+            .filter(F.col("_latest") == 1).drop("_latest"))
 
 
 def rows_as_of(df: DataFrame, cutoff: Column | object, order_col: str = "loaded_at") -> DataFrame:

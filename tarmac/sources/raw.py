@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac import schemas
 
@@ -24,12 +25,32 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class Sources:
-    """The raw tables of one delivery folder, read lazily on first use."""
+    """The raw tables of one delivery folder, read lazily on first use.
+
+    Binding sources sets the session settings the results depend on (UTC
+    session time zone; see ``tarmac.session.REQUIRED_CONF``).
+    """
 
     spark: SparkSession
     source_dir: str
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def __post_init__(self):
+        from tarmac.session import apply_required_conf
+
+        apply_required_conf(self.spark)
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Sources":
+        """Sources given as DataFrames (for example tables already loaded by
+        another job), each cast to its declared schema."""
+        view = cls(spark, "")
+        for name, df in frames.items():
+            schema = schemas.SOURCES[name]
+            view._cache[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                            for f in schema.fields])
+        return view
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_source(self.spark, self.source_dir, name)
@@ -70,8 +91,6 @@ class Sources:
     def loaded_until(self, cutoff) -> "Sources":
         """A view of these sources holding only rows delivered at or before
         ``cutoff``: what an earlier run saw."""
-        from pyspark.sql import functions as F
-
         view = Sources(self.spark, self.source_dir)
         for name in ("customers", "customer_groups", "airplanes",
                      "airplane_models", "trips", "bookings"):

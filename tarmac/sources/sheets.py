@@ -99,7 +99,8 @@ def parse_sheet_files(files: DataFrame) -> DataFrame:
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every CSV export under ``path`` into sheet rows."""
-    files = (spark.read.option("wholetext", "true").option("pathGlobFilter", "*.csv")
-             .text(path).select(F.col("_metadata.file_path").alias("path"),
+    files = (spark.read.format("text").option("wholetext", "true")
+             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+             .load(path).select(F.col("_metadata.file_path").alias("path"),
                                 F.col("value").alias("content")))
     return parse_sheet_files(files)
