@@ -390,12 +390,14 @@ def run_full_build(spark, source_dir, params=None,
 
 
 def export_orders_by_flight_month(spark, source_dir, params=None,
-                                  path: str | None = None) -> DataFrame:
+                                  store: TableStore | None = None) -> DataFrame:
     """Write refined orders into one folder per flight month; rows and
     revenue per folder."""
-    path = path or f"{storage_root(spark)}/orders_by_flight_month"
-    export.export_by_flight_month(models(spark, source_dir, params).orders_refined, path)
-    return export.month_folder_summary(spark, path)
+    params = params or RunParams()
+    store = store or TableStore(spark, storage_root(spark))
+    export.export_by_flight_month(models(spark, source_dir, params).orders_refined, store,
+                                  run_id_of(params.run_ts))
+    return export.month_folder_summary(store)
 
 
 # Route network -----------------------------------------------------------------------

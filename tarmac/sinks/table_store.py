@@ -22,6 +22,7 @@ On a catalog with a transactional table format, the same role is played by
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,3 +163,19 @@ def count_stamped(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Rows whose ``updated_at`` equals ``run_ts`` (as a one-row frame)."""
     return df.agg(F.count_if(F.col("updated_at") == F.lit(run_ts).cast("timestamp"))
                   .alias("rows_stamped"))
+
+
+def _path_of(uri: str) -> str:
+    parsed = urlparse(uri)
+    return (parsed.path if parsed.scheme else uri).rstrip("/")
+
+
+def write_table(df: DataFrame, dest: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet to ``dest``, refusing a destination that the
+    plan itself reads (overwriting an input while reading it destroys it)."""
+    target = _path_of(dest)
+    for source in df.inputFiles():
+        path = _path_of(source)
+        if path == target or path.startswith(target + "/"):
+            raise ValueError(f"{dest} is read by the plan being written")
+    df.write.mode(mode).parquet(dest)
