@@ -4,11 +4,13 @@ Plain Parquet has no transactional replace, and overwriting a folder that
 the same plan reads destroys the input. A stored table is therefore a series
 of immutable versions::
 
-    <root>/<table>/data/version=000003/part-*.parquet
-    <root>/<table>/_commits/version=000003/part-*.parquet   (one record)
+    <root>/<table>/data/version=000003-<attempt>/part-*.parquet
+    <root>/<table>/_commits/version=000003/attempt=<attempt>/part-*.parquet
 
 A job writes the next version's data into a fresh folder and only then
-writes the one-row commit record. A commit either replaces the table or
+writes the one-row commit record, which names that folder. Every attempt
+uses folders of its own, so an attempt that died part-way never blocks the
+retry, and its leftovers are never read. A commit either replaces the table or
 appends a segment to it; readers take the latest replacing version and the
 segments appended after it. A stopped job leaves at most an uncommitted data folder that no
 reader sees, so a table is either fully replaced or untouched. Each record
@@ -22,6 +24,7 @@ On a catalog with a transactional table format, the same role is played by
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +36,14 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
-# Commit records as read back: the version comes from the folder name.
+# Commit records as read back: version and attempt come from folder names.
 COMMIT_READ_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [
-    T.StructField("version", T.IntegerType())])
+    T.StructField("version", T.IntegerType()), T.StructField("attempt", T.StringType())])
 
 
 class TableStore:
@@ -50,12 +54,15 @@ class TableStore:
         self.root = root.rstrip("/")
         self._log: dict[str, list[dict]] = {}
 
-    def _data_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/data/version={version:06d}"
+    def _data_path(self, name: str, version: int, attempt: str) -> str:
+        return f"{self.root}/{name}/data/version={version:06d}-{attempt}"
 
-    def _commit_path(self, name: str, version: int | None = None) -> str:
+    def _commit_path(self, name: str, version: int | None = None,
+                     attempt: str | None = None) -> str:
         base = f"{self.root}/{name}/_commits"
-        return base if version is None else f"{base}/version={version:06d}"
+        if version is None:
+            return base
+        return f"{base}/version={version:06d}/attempt={attempt}"
 
     def commits(self, name: str) -> list[dict]:
         """Commit records of a table, oldest first (a few rows per table).
@@ -67,7 +74,10 @@ class TableStore:
             try:
                 records = self.spark.read.schema(COMMIT_READ_SCHEMA).parquet(
                     self._commit_path(name))
-                self._log[name] = [r.asDict() for r in records.orderBy("version").collect()]
+                by_version: dict[int, dict] = {}
+                for r in records.orderBy("version", "committed_at").collect():
+                    by_version[r["version"]] = r.asDict()
+                self._log[name] = [by_version[v] for v in sorted(by_version)]
             except AnalysisException:
                 self._log[name] = []
         return list(self._log[name])
@@ -105,8 +115,7 @@ class TableStore:
         live = self._live_commits(name, before_run)
         if not live:
             raise KeyError(f"table {name!r} has no committed version under {self.root}")
-        paths = [self._data_path(name, c["version"]) for c in live]
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*[c["path"] for c in live])
 
     def committed_in(self, name: str, run_id: str) -> bool:
         """Whether ``run_id`` has committed a version of ``name``."""
@@ -129,7 +138,8 @@ class TableStore:
                 partition_by: list[str] | None) -> int:
         previous = self.latest_commit(name)
         version = 1 if previous is None else previous["version"] + 1
-        path = self._data_path(name, version)
+        attempt = uuid.uuid4().hex[:12]
+        path = self._data_path(name, version, attempt)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -137,12 +147,14 @@ class TableStore:
         row_count = self.spark.read.parquet(path).count()
         committed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame(
-            [(name, run_id, kind, row_count, committed_at)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").parquet(self._commit_path(name, version))
+            [(name, run_id, kind, path, row_count, committed_at)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").parquet(
+            self._commit_path(name, version, attempt))
         self.commits(name)
         self._log[name].append({"table_name": name, "run_id": run_id, "kind": kind,
-                                "row_count": row_count, "committed_at": committed_at,
-                                "version": version})
+                                "path": path, "row_count": row_count,
+                                "committed_at": committed_at, "version": version,
+                                "attempt": attempt})
         return version
 
     def row_count(self, name: str) -> int:

@@ -90,3 +90,43 @@ def test_flatten_model_documents(spark):
     }
     rejected = sorted(tuple(r) for r in model_json.unparsable_lines(lines).collect())
     assert rejected == [("b.json", 2, "unparsable"), ("b.json", 3, "empty")]
+
+
+def _python_flatten(lines):
+    """A plain-Python reading of the specification lines."""
+    import json
+
+    def as_int(v):
+        if isinstance(v, bool) or v is None:
+            return None
+        if isinstance(v, int):
+            return v
+        if isinstance(v, str) and v.strip().lstrip("-").isdigit() and v.strip().isascii():
+            return int(v.strip())
+        return None
+
+    best = {}
+    for file_name, line_number, doc, loaded_at in lines:
+        try:
+            parsed = json.loads(doc)
+        except (ValueError, TypeError):
+            continue
+        for maker, models in parsed.items():
+            for model, spec in models.items():
+                spec = spec or {}
+                rank = (loaded_at, file_name, line_number)
+                row = (as_int(spec.get("max_seats")), as_int(spec.get("max_weight")),
+                       as_int(spec.get("max_distance")), spec.get("engine_type"), loaded_at)
+                if (maker, model) not in best or best[(maker, model)][0] < rank:
+                    best[(maker, model)] = (rank, row)
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_flatten_matches_python_on_the_delivered_lines(spark, sf001):
+    from tarmac.sources import Sources
+
+    lines = Sources(spark, sf001).airplane_model_json
+    expected = _python_flatten([tuple(r) for r in lines.collect()])
+    got = {(r.manufacturer, r.airplane_model): tuple(r)[2:]
+           for r in model_json.flatten_model_docs(lines).collect()}
+    assert got == expected

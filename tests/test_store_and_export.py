@@ -29,8 +29,13 @@ def test_versions_appends_and_runs(spark, scratch):
 def test_uncommitted_data_is_invisible(spark, scratch):
     store = TableStore(spark, scratch)
     store.write("t", spark.createDataFrame([(1,)], "k long"), "run-1")
-    spark.createDataFrame([(9,)], "k long").write.parquet(f"{scratch}/t/data/version=000002")
-    assert [r.k for r in TableStore(spark, scratch).read("t").collect()] == [1]
+    # An attempt that wrote its data but died before committing.
+    spark.createDataFrame([(9,)], "k long").write.parquet(
+        f"{scratch}/t/data/version=000002-deadbeef0000")
+    reopened = TableStore(spark, scratch)
+    assert [r.k for r in reopened.read("t").collect()] == [1]
+    reopened.write("t", spark.createDataFrame([(2,)], "k long"), "run-2")
+    assert [r.k for r in TableStore(spark, scratch).read("t").collect()] == [2]
 
 
 def _orders(spark, rows):
