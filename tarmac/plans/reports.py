@@ -369,33 +369,25 @@ def booking_lead_time(bookings: DataFrame, current_trips: DataFrame) -> DataFram
 
 # Approximate aggregates --------------------------------------------------------
 
-# Below this estimate a sketch's error of one or two customers can exceed a
-# few percent, so such dates are counted exactly.
-EXACT_BELOW = 1000
+# Size of the distinct-count sketches: 2^15 registers, about 0.6 % relative
+# standard error, so a 5 % miss is a nine-sigma event.
+SKETCH_LG_K = 15
 
 
-def approx_daily_distinct_customers(orders: DataFrame, rsd: float = 0.01,
-                                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per flight date: exact orders and distinct customers estimated with
-    HyperLogLog++ (relative standard deviation ``rsd``).
+def approx_daily_distinct_customers(orders: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per flight date: exact orders and distinct customers estimated with a
+    mergeable HyperLogLog sketch (DataSketches, ``2^lg_k`` registers).
 
-    The sketches are merged on the map side, so the shuffle carries one
-    small sketch per date and task. Dates whose estimate is below
-    ``exact_below`` are recounted exactly from the orders of those dates
-    only, where an exact count is cheap and a sketch's absolute error is
-    large relative to the count.
+    Sketches are built per task and merged after the shuffle, so the shuffle
+    carries one small sketch per date and task instead of every (date,
+    customer) pair. Small dates stay in the sketch's exact list mode, so
+    their counts are exact; large dates are estimated.
     """
-    rows = orders.filter(F.col("flight_date").isNotNull() & F.col("customer_id").isNotNull()) \
-        .select("flight_date", "customer_id")
-    sketched = rows.groupBy("flight_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-        F.count(F.lit(1)).alias("n_orders"))
-    small = sketched.filter(F.col("approx_customers") < exact_below).select("flight_date")
-    exact = (rows.join(small, "flight_date", "left_semi").groupBy("flight_date")
-             .agg(F.countDistinct("customer_id").alias("_exact")))
-    return sketched.join(exact, "flight_date", "left").select(
-        "flight_date", F.coalesce("_exact", "approx_customers").alias("approx_customers"),
-        "n_orders")
+    return (orders.filter(F.col("flight_date").isNotNull() & F.col("customer_id").isNotNull())
+            .groupBy("flight_date").agg(
+                F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
+                .alias("approx_customers"),
+                F.count(F.lit(1)).alias("n_orders")))
 
 
 def approx_route_price_quantiles(trips: DataFrame, orders: DataFrame,

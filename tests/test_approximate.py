@@ -71,3 +71,21 @@ def test_lag_percentiles_within_rank_error(spark, sf001, con):
         assert r.n_rows == len(values)
         for q, v in ((0.5, r.p50_lag_hours), (0.9, r.p90_lag_hours), (0.99, r.p99_lag_hours)):
             assert _rank_ok(values, v, q, len(values))
+
+
+def test_distinct_estimate_on_large_made_up_dates(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.plans.reports import approx_daily_distinct_customers
+
+    # Made-up orders: 20 dates with 20,000 to 400,000 distinct customers.
+    orders = spark.range(0, 4_200_000).select(
+        F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") % 20).cast("int"))
+        .alias("flight_date"),
+        (F.col("id") % (20 * 20_000) + (F.col("id") % 20) * 7).alias("customer_id"))
+    got = approx_daily_distinct_customers(orders).alias("a").join(
+        orders.groupBy("flight_date").agg(F.countDistinct("customer_id").alias("exact")),
+        "flight_date")
+    worst = got.agg(F.max(F.abs(F.col("approx_customers") - F.col("exact"))
+                          / F.col("exact"))).first()[0]
+    assert worst < 0.05
