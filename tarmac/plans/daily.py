@@ -88,29 +88,46 @@ def daily_flight_activity(trips_airplanes: DataFrame) -> DataFrame:
 
 def daily_revenue(refined_orders: DataFrame) -> DataFrame:
     """Per flight date: distinct customers, revenue, revenue per distinct
-    trip, price statistics and revenue and counts by status flag."""
+    trip, price statistics and revenue and counts by status flag.
+
+    Two-level aggregation instead of distinct aggregates: orders are first
+    reduced per (date, trip), which also yields the distinct trips of a
+    date, and separately to distinct (date, customer) pairs; both reductions
+    combine on the map side, so no row is expanded per distinct aggregate
+    before the shuffle.
+    """
     price = F.col("price")
-    distinct_trips = F.countDistinct("trip_id")
-    total = F.sum(price)
-    return (refined_orders.filter(F.col("flight_date").isNotNull())
-            .groupBy(F.col("flight_date").alias("aggregation_date")).agg(
-                F.countDistinct("customer_id").alias("customers_who_booked"),
-                total.alias("total_revenue"),
-                F.when(distinct_trips > 0, total.cast("double") / distinct_trips)
-                .alias("avg_revenue_per_trip"),
-                F.sum(F.when(F.col("is_active"), price).otherwise(F.lit(0)))
-                .alias("active_revenue"),
-                F.sum(F.when(F.col("is_completed"), price).otherwise(F.lit(0)))
-                .alias("completed_revenue"),
-                F.sum(F.when(F.col("is_cancelled"), price).otherwise(F.lit(0)))
-                .alias("cancelled_revenue"),
-                F.avg(price).alias("avg_booking_price"),
-                F.min(price).alias("min_booking_price"),
-                F.max(price).alias("max_booking_price"),
-                F.count_if(F.col("is_active")).alias("orders_active"),
-                F.count_if(F.col("is_completed")).alias("orders_completed"),
-                F.count_if(F.col("is_cancelled")).alias("orders_cancelled"),
-            ))
+    dated = refined_orders.filter(F.col("flight_date").isNotNull())
+
+    def flagged(flag):
+        return F.sum(F.when(F.col(flag), price).otherwise(F.lit(0)))
+
+    per_trip = dated.groupBy("flight_date", "trip_id").agg(
+        F.sum(price).alias("_sum"), F.count(price).alias("_priced"),
+        F.min(price).alias("_min"), F.max(price).alias("_max"),
+        flagged("is_active").alias("_active_rev"), flagged("is_completed").alias("_completed_rev"),
+        flagged("is_cancelled").alias("_cancelled_rev"),
+        F.count_if(F.col("is_active")).alias("_active"),
+        F.count_if(F.col("is_completed")).alias("_completed"),
+        F.count_if(F.col("is_cancelled")).alias("_cancelled"))
+    total = F.sum("_sum")
+    trips = F.count("trip_id")
+    per_date = per_trip.groupBy(F.col("flight_date").alias("aggregation_date")).agg(
+        total.cast("decimal(22,2)").alias("total_revenue"),
+        F.when(trips > 0, total.cast("double") / trips).alias("avg_revenue_per_trip"),
+        F.sum("_active_rev").cast("decimal(22,2)").alias("active_revenue"),
+        F.sum("_completed_rev").cast("decimal(22,2)").alias("completed_revenue"),
+        F.sum("_cancelled_rev").cast("decimal(22,2)").alias("cancelled_revenue"),
+        (total / F.sum("_priced")).cast("decimal(16,6)").alias("avg_booking_price"),
+        F.min("_min").alias("min_booking_price"),
+        F.max("_max").alias("max_booking_price"),
+        F.sum("_active").cast("long").alias("orders_active"),
+        F.sum("_completed").cast("long").alias("orders_completed"),
+        F.sum("_cancelled").cast("long").alias("orders_cancelled"))
+    customers = (dated.select("flight_date", "customer_id").distinct()
+                 .groupBy(F.col("flight_date").alias("aggregation_date"))
+                 .agg(F.count("customer_id").alias("customers_who_booked")))
+    return per_date.join(customers, "aggregation_date")
 
 
 def rolling_revenue(daily: DataFrame, days=ROLLING_REVENUE_DAYS,
