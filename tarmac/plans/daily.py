@@ -64,26 +64,39 @@ def trips_with_airplanes(enriched_trips: DataFrame, details: DataFrame) -> DataF
 
 def daily_flight_activity(trips_airplanes: DataFrame) -> DataFrame:
     """Per flight date: flights, distinct airplanes and routes, average
-    duration, weekend and time-of-day counts, seats and fleet mix."""
+    duration, weekend and time-of-day counts, seats and fleet mix.
+
+    Two-level aggregation: flights are reduced per (date, airplane), which
+    also yields the distinct airplanes of a date, and separately to distinct
+    (date, route) pairs, instead of expanding every row per distinct
+    aggregate."""
     tod = F.col("time_of_day_category")
-    aggs = [
-        F.count(F.lit(1)).alias("total_flights"),
-        F.countDistinct("airplane_id").alias("unique_airplanes_used"),
-        F.countDistinct("route").alias("unique_routes"),
-        F.avg("flight_duration_hours").alias("avg_flight_duration_hours"),
-        F.count_if(F.col("is_weekend")).alias("weekend_flights"),
-        F.count_if(tod == "Morning").alias("morning_flights"),
-        F.count_if(tod == "Afternoon").alias("afternoon_flights"),
-        F.count_if(tod == "Night").alias("night_flights"),
-        F.count_if(tod == "Dawn").alias("dawn_flights"),
-        F.avg("max_seats").alias("avg_airplane_capacity_used"),
-    ]
-    aggs += [F.count_if(F.col("manufacturer") == m).alias(f"{m.lower()}_airplane_count")
-             for m in tf.MANUFACTURERS]
-    aggs += [F.count_if(F.col("airplane_size_category") == label).alias(name)
-             for label, name in _SIZE_FLIGHT_COLUMNS]
-    return (trips_airplanes.filter(F.col("flight_date").isNotNull())
-            .groupBy(F.col("flight_date").alias("aggregation_date")).agg(*aggs))
+    counted = {
+        "total_flights": F.lit(True),
+        "weekend_flights": F.col("is_weekend"),
+        "morning_flights": tod == "Morning",
+        "afternoon_flights": tod == "Afternoon",
+        "night_flights": tod == "Night",
+        "dawn_flights": tod == "Dawn",
+        **{f"{m.lower()}_airplane_count": F.col("manufacturer") == m for m in tf.MANUFACTURERS},
+        **{name: F.col("airplane_size_category") == label
+           for label, name in _SIZE_FLIGHT_COLUMNS},
+    }
+    dated = trips_airplanes.filter(F.col("flight_date").isNotNull())
+    duration, seats = F.col("flight_duration_hours"), F.col("max_seats")
+    per_airplane = dated.groupBy("flight_date", "airplane_id").agg(
+        F.sum(duration).alias("_dur_sum"), F.count(duration).alias("_dur_n"),
+        F.sum(seats).alias("_seat_sum"), F.count(seats).alias("_seat_n"),
+        *[F.count_if(cond).alias(name) for name, cond in counted.items()])
+    per_date = per_airplane.groupBy(F.col("flight_date").alias("aggregation_date")).agg(
+        F.count("airplane_id").alias("unique_airplanes_used"),
+        (F.sum("_dur_sum") / F.sum("_dur_n")).alias("avg_flight_duration_hours"),
+        (F.sum("_seat_sum").cast("double") / F.sum("_seat_n")).alias("avg_airplane_capacity_used"),
+        *[F.sum(name).cast("long").alias(name) for name in counted])
+    routes = (dated.select("flight_date", "route").distinct()
+              .groupBy(F.col("flight_date").alias("aggregation_date"))
+              .agg(F.count("route").alias("unique_routes")))
+    return per_date.join(routes, "aggregation_date")
 
 
 def daily_revenue(refined_orders: DataFrame) -> DataFrame:
