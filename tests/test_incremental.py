@@ -171,3 +171,14 @@ def test_two_batches_equal_one_full_build(spark):
     drop = ("updated_at",)
     assert sorted(_business(r, drop) for r in second.collect()) == \
         sorted(_business(r, drop) for r in full.collect())
+
+
+def test_untouched_customers_keep_their_recency(spark, built):
+    next_day = RunParams(as_of=dt.date(2024, 8, 11), run_ts=dt.datetime(2024, 8, 11, 6, 0),
+                         spine_start=START)
+    src = sources_from(spark, base_rows())
+    orders = incremental.refresh_orders_refined(built["orders_refined"], src, next_day)
+    customers = _by_key(incremental.refresh_customer_aggregations(
+        built["customer_aggregations"], orders, src, next_day), "customer_id")
+    assert customers[2].days_since_last_booking == 7
+    assert customers[2].updated_at == T
