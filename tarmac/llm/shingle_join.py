@@ -40,6 +40,9 @@ PERCENT = 80
 COUNT_BITS = 20
 _CHUNKS = 16
 
+# Slots of the small table that bounds what two sets can share.
+SPREAD = 512
+
 # Texts whose shingles a task keeps, since hot rows are compared many times.
 KEPT_TEXTS = 2000
 
@@ -91,12 +94,14 @@ def _summarised(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
         kind = None
         for batch in batches:
             kind = batch.schema.field(0).type
-            sizes, sets = [], []
+            sizes, sets, slots = [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), words)
-                np.add.at(counts, (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+                slots.append(found >> np.uint64(64 - COUNT_BITS))
                 sizes.append(len(found))
                 sets.append(_set_id(found))
+            if slots:
+                np.add.at(counts, np.concatenate(slots).astype(np.int64), 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                  pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names)
@@ -138,24 +143,19 @@ def _commonness(counts: np.ndarray) -> np.ndarray:
 
 
 def _leading(docs: DataFrame, common, words: int, percent: int) -> DataFrame:
-    """Each row's first shingles in order, as ``set`` and ``key``.
+    """Each row's ``set`` and its first shingles in order, as ``keys``.
 
     There are as many as a linked row must share one of.
     """
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, keys = [], []
-            for text in batch.column(1):
-                found = shingles(text.as_py(), words)
-                if len(found):
-                    keys.append(_ordered(found, common.value)[:_prefix(len(found), percent)])
-                    sets.append(np.full(len(keys[-1]), _set_id(found)))
-            if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(sets)), pa.array(np.concatenate(keys).view(np.int64))],
-                    ["set", "key"])
+            found = [f for text in batch.column(1) if len(f := shingles(text.as_py(), words))]
+            keys = [_ordered(f, common.value)[:_prefix(len(f), percent)].view(np.int64) for f in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_set_id(f) for f in found], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["set", "keys"])
 
-    return docs.mapInArrow(lead, "set long, key long")
+    return docs.mapInArrow(lead, "set long, keys array<long>")
 
 
 def _ordered(found: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -169,6 +169,49 @@ def _prefix(size: int, percent: int) -> int:
     return size + 1 - -(-percent * size // 100)
 
 
+def _spread(found: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``SPREAD`` slots, up to 255."""
+    slots = np.bincount((found & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD)
+    return np.minimum(slots, 255).astype(np.uint8).tobytes()
+
+
+def _with_spread(texts: DataFrame, words: int) -> DataFrame:
+    """Add ``spread`` and the set's size ``n`` to texts."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(t.as_py(), words) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([_spread(f) for f in found], pa.binary()),
+                 pa.array([len(f) for f in found], pa.int64())], ["set", "text", "spread", "n"])
+
+    return texts.mapInArrow(add, "set long, text string, spread binary, n long")
+
+
+def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs that can share enough going by their spreads.
+
+    Two sets share in each slot no more than the smaller count. This bound is
+    certain, and a spread is far smaller than a text.
+    """
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8)
+                    .reshape(len(batch), -1) for i in (2, 3))
+            least = np.minimum(x, y)
+            total = batch.column(4).to_numpy()
+            enough = (least.sum(axis=1, dtype=np.int64) * (100 + percent) >= percent * total)
+            yield batch.select(["a", "b"]).filter(pa.array(enough | (least == 255).any(axis=1)))
+
+    sides = [texts.select(F.col("set").alias(s), F.col("spread").alias(f"{s}_spread"),
+                          F.col("n").alias(f"{s}_n")) for s in ("a", "b")]
+    return (pairs.join(sides[0], "a").join(sides[1], "b")
+            .select("a", "b", "a_spread", "b_spread", F.expr("a_n + b_n").alias("total"))
+            .mapInArrow(bound, "a long, b long"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of sets whose texts link."""
 
@@ -179,7 +222,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                     for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("x")), "a")
+    return (_possible(pairs, texts, percent)
+            .join(texts.select(F.col("set").alias("a"), F.col("text").alias("x")), "a")
             .join(texts.select(F.col("set").alias("b"), F.col("text").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"))
 
@@ -242,15 +286,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         F.min("id").alias("id"), F.first("n").alias("n")), "sets")
 
     # Columns that hold more than one row, with all that the rounds need.
-    leading = _leading(docs, common, words, percent)
+    leading = stored(_leading(docs, common, words, percent), "leading").select(
+        "set", F.explode("keys").alias("key"))
     columns = (leading.groupBy("key")
                .agg(F.count("*").alias("size"), (F.min("set") != F.max("set")).alias("several"))
                .filter("several").select("key", "size"))
     prefix = F.expr(f"n + 1 - ceil({percent} * n / 100)").cast("long")
     shared = stored(leading.join(columns, "key").distinct().join(sets.select("set", "n"), "set")
                     .withColumn("prefix", prefix), "shared_columns")
-    texts = stored(docs.join(shared.select("set").distinct().join(sets, "set").select("id", "set"), "id")
-                   .select("set", "text").dropDuplicates(["set"]), "texts")
+    wanted = shared.select("set").distinct().join(sets, "set").select("id", "set")
+    texts = stored(_with_spread(docs.join(wanted, "id").select("set", "text"), words), "texts")
 
     links = stored(_verified(_heads(shared, percent), texts, words, percent), "head_links")
     merged = connected_components(links)
