@@ -11,14 +11,12 @@ round; the rounds end when no run repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import stored
+from tarmac.llm.storage import stored, with_new_text
 
 MIN_CHARS = 60
 
@@ -30,7 +28,7 @@ def line_suffixes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     a text stay apart.
     """
     text = F.coalesce(text_col, F.lit(""))
-    lines = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("doc"),
+    lines = docs.select(_doc_key(id_col, text_col),
                         F.posexplode(F.split(text, "\n")).alias("line", "content"))
     return lines.select("doc", "line", F.length("content").cast("long").alias("chars"),
                         F.struct(F.xxhash64("content").alias("a"),
@@ -87,35 +85,27 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_col:
     ``n_chars``, where there is one, is the length of the new text.
     """
     runs = (repeated_runs(docs, min_chars, id_col, text_col)
-            .groupBy("doc").agg(F.collect_list(F.struct("line", "lines")).alias("_runs")))
-    key = F.struct(F.col(id_col).alias("id"),
-                   F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text"))
-    joined = docs.withColumn("_doc", key).join(
-        runs.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
-
-    def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index(text_col)
-            runs_at = batch.schema.get_field_index("_runs")
-            texts = [_delete(text.as_py(), runs) if runs.is_valid else text.as_py()
-                     for text, runs in zip(batch.column(at), batch.column(runs_at))]
-            columns = batch.columns
-            columns[at] = pa.array(texts, batch.schema.field(at).type)
-            del columns[runs_at]
-            yield pa.RecordBatch.from_arrays(
-                columns, [n for n in batch.schema.names if n != "_runs"])
-
-    cleaned = joined.mapInArrow(delete, docs.schema)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
-
-
-def _delete(text: str, runs: pa.ListScalar) -> str:
+            .groupBy("doc").agg(F.collect_list(F.struct("line", "lines")).alias("runs")))
+
+    @F.pandas_udf("string")
+    def delete(texts: pd.Series, first: pd.Series, lines: pd.Series) -> pd.Series:
+        return pd.Series([t if f is None else _delete(t, f, n)
+                          for t, f, n in zip(texts, first, lines)], dtype=object)
+
+    joined = docs.select(F.struct("*").alias("row"), _doc_key(id_col, text_col)).join(runs, "doc", "left")
+    return with_new_text(docs, joined.select(
+        "row", delete(F.col("row")[text_col], "runs.line", "runs.lines").alias("new")), text_col)
+
+
+def _doc_key(id_col: str, text_col: str) -> Column:
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("doc")
+
+
+def _delete(text: str, first: np.ndarray, count: np.ndarray) -> str:
     """The text without the lines that its runs cover."""
     lines = text.split("\n")
-    first = runs.values.field("line").to_numpy()
     covered = np.zeros(len(lines) + 1, np.int64)
     np.add.at(covered, first, 1)
-    np.add.at(covered, first + runs.values.field("lines").to_numpy(), -1)
+    np.add.at(covered, first + count, -1)
     return "\n".join(line for line, n in zip(lines, np.cumsum(covered)) if not n)

@@ -22,12 +22,13 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.llm.storage import stored
+from tarmac.llm.storage import stored, with_new_text
 
 LENGTH = 400
 GRAM = 100
@@ -236,21 +237,23 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int, gram: int) -> DataFrame:
+    """The rows as ``row``, with ``starts`` and ``ends`` of their repeated spans (or null)."""
     spans = (repeated_spans(keyed_bytes(docs, id_col, text_col), length, gram)
-             .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-             .withColumnRenamed("doc", "_doc"))
-    return docs.withColumn("_doc", _doc_key(id_col, text_col)).join(spans, "_doc", "left").drop("_doc")
+             .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    return (docs.select(F.struct("*").alias("row"), _doc_key(id_col, text_col))
+            .join(spans, "doc", "left")
+            .select("row", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")))
 
 
-def _kept(text: str | None, spans) -> tuple[bytes, list[tuple[int, int]], int]:
+def _kept(text: str | None, starts, ends) -> tuple[bytes, list[tuple[int, int]], int]:
     """What is left of a text, the maximal removed spans and its size in bytes."""
     data = (text or "").encode()
-    if not spans.is_valid:
+    if starts is None:
         return data, [], len(data)
-    removed = merged_spans(spans.values.field("start").to_numpy(), spans.values.field("end").to_numpy())
-    ends = [0, *(e for _, e in removed)]
-    starts = [*(s for s, _ in removed), len(data)]
-    return b"".join(data[a:b] for a, b in zip(ends, starts)), removed, len(data)
+    removed = merged_spans(np.asarray(starts), np.asarray(ends))
+    kept = [data[a:b] for a, b in zip([0, *(e for _, e in removed)],
+                                      [*(s for s, _ in removed), len(data)])]
+    return b"".join(kept), removed, len(data)
 
 
 def repeated_text_report(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
@@ -265,8 +268,8 @@ def repeated_text_report(docs: DataFrame, length: int = LENGTH, gram: int = GRAM
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column(1), batch.column(2)):
-                kept, removed, size = _kept(text.as_py(), spans)
+            for text, starts, ends in zip(*(batch.column(i) for i in (1, 2, 3))):
+                kept, removed, size = _kept(text.as_py(), starts.as_py(), ends.as_py())
                 rows.append((size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest(),
                              [{"start": a, "end": b} for a, b in removed]))
             kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(
@@ -278,7 +281,7 @@ def repeated_text_report(docs: DataFrame, length: int = LENGTH, gram: int = GRAM
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (_with_spans(docs.select(id_col, text_col), id_col, text_col, length, gram)
-            .select(id_col, text_col, "_spans")
+            .select(F.col("row")[id_col].alias("id"), F.col("row")[text_col].alias("text"), "starts", "ends")
             .mapInArrow(report, f"id {kind}, n_bytes long, n_removed long, n_spans long, "
                                 "kept_sha256 string, spans array<struct<start:long,end:long>>")
             .withColumnRenamed("id", id_col))
@@ -291,18 +294,10 @@ def without_repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     A character that a removed string cuts in two goes as a whole. A text of
     which nothing is left is empty. ``n_chars``, if there, follows the text.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, spans_at = (batch.schema.get_field_index(c) for c in (text_col, "_spans"))
-            columns = batch.columns
-            columns[at] = pa.array(
-                [_kept(t.as_py(), s)[0].decode(errors="ignore") if s.is_valid else t.as_py()
-                 for t, s in zip(batch.column(at), batch.column(spans_at))],
-                batch.schema.field(at).type)
-            del columns[spans_at]
-            yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != "_spans"])
-
-    cleaned = _with_spans(docs, id_col, text_col, length, gram).mapInArrow(cut, docs.schema)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else _kept(t, s, e)[0].decode(errors="ignore")
+                          for t, s, e in zip(texts, starts, ends)], dtype=object)
+
+    return with_new_text(docs, _with_spans(docs, id_col, text_col, length, gram).select(
+        "row", cut(F.col("row")[text_col], "starts", "ends").alias("new")), text_col)
