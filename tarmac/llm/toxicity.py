@@ -134,26 +134,39 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
 def _fit_regression(rows, targets, ratios, intercept, penalty=0.02, steps=150):
     """Logistic regression over the scaled slots, by accelerated gradient steps.
 
-    ``penalty`` is the weight of the squared coefficients for each text.
+    ``penalty`` is the weight of the squared coefficients for each text. Texts
+    are worked through in blocks, so that intermediate arrays stay small.
     """
-    lengths = np.array([len(r) for r in rows])
-    slots, column = np.unique(np.concatenate(rows), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), lengths)
+    slots = np.flatnonzero(ratios)
+    place = np.zeros(len(ratios), np.int32)
+    place[slots] = np.arange(len(slots))
     scale = ratios[slots]
-    values = scale[column]
+    blocks = []
+    for start in range(0, len(rows), 1000):
+        part = rows[start:start + 1000]
+        row = np.repeat(np.arange(len(part), dtype=np.int32), [len(r) for r in part])
+        blocks.append((slice(start, start + len(part)), row, place[np.concatenate(part)]))
+
+    def times(w):
+        scaled = scale * w
+        return np.concatenate([np.bincount(row, scaled[column], at.stop - at.start)
+                               for at, row, column in blocks])
+
+    def transposed(x):
+        return scale * sum(np.bincount(column, x[at][row], len(slots)) for at, row, column in blocks)
+
     # The largest curvature, by power iteration, bounds the step.
     v = np.ones(len(slots))
     for _ in range(20):
-        u = np.bincount(row, values * v[column], len(rows))
-        v = np.bincount(column, values * u[row], len(slots))
+        v = transposed(times(v))
         size = np.linalg.norm(v)
         v /= size or 1
     step = 1 / (0.25 * size / len(rows) * 1.1 + penalty / len(rows) + 0.25)
     w = ahead = np.zeros(len(slots))
     b = b_ahead = intercept
     for k in range(steps):
-        error = _sigmoid(b_ahead + np.bincount(row, values * ahead[column], len(rows))) - targets
-        gradient = np.bincount(column, values * error[row], len(slots)) + penalty * ahead
+        error = _sigmoid(b_ahead + times(ahead)) - targets
+        gradient = transposed(error) + penalty * ahead
         new, new_b = ahead - step * gradient / len(rows), b_ahead - step * error.mean()
         momentum = k / (k + 3)
         ahead, b_ahead = new + momentum * (new - w), new_b + momentum * (new_b - b)
