@@ -17,6 +17,7 @@ from tarmac.functions.columns import (
     day_name,
     end_date_or_open,
     flight_duration_hours,
+    instant,
     is_frequent_flyer,
     is_weekend,
     month_name,

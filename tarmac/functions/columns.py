@@ -15,6 +15,7 @@ __all__ = [
     "airplane_range_category", "whole_months_between", "customer_tier",
     "is_frequent_flyer", "month_start", "week_start", "whole_minutes_between",
     "whole_hours_between", "null_safe_differs", "end_date_or_open", "strip_blanks",
+    "instant",
 ]
 
 # Order status values, matched exactly (case and blanks matter).
@@ -189,3 +190,12 @@ def end_date_or_open(end: Column | str) -> Column:
 def strip_blanks(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode white space included."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
+def instant(moment: dt.datetime) -> Column:
+    """A timestamp literal; a datetime without a zone is taken as UTC, whatever
+    the time zone of the machine that plans the job."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((moment - epoch) // dt.timedelta(microseconds=1)).cast("long"))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def high_water_mark(target: DataFrame, column: str = "updated_at"):
-    """The target's greatest ``column`` value; None for an empty target."""
-    return target.agg(F.max(column).alias("m")).first()["m"]
+def high_water_mark(target: DataFrame, column: str = "updated_at") -> dt.datetime | None:
+    """The target's greatest ``column`` value in UTC; None for an empty target."""
+    micros = target.agg(F.unix_micros(F.max(column)).alias("m")).first()["m"]
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def upsert(target: DataFrame, delta: DataFrame, key: str | list[str]) -> DataFrame:

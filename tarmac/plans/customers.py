@@ -69,7 +69,7 @@ def customers_with_metrics(customers: DataFrame, classified: DataFrame,
         "customer_tier",
         F.coalesce(F.col("is_frequent_flyer"), F.lit(False)).alias("is_frequent_flyer"),
         F.coalesce(F.col("cancellation_rate"), F.lit(0.0)).alias("cancellation_rate"),
-        F.lit(run_ts).cast("timestamp").alias("updated_at"),
+        tf.instant(run_ts).alias("updated_at"),
     )
 
 

@@ -177,7 +177,7 @@ def fill_daily(daily: DataFrame, run_ts: dt.datetime) -> DataFrame:
         .otherwise(F.lit(0.0)),
         "avg_customers_per_flight": F.when(
             flights > 0, F.col("customers_who_booked").cast("double") / flights),
-        "updated_at": F.lit(run_ts).cast("timestamp"),
+        "updated_at": tf.instant(run_ts),
     })
     return filled.select(*DAILY_COLUMNS)
 

@@ -39,7 +39,7 @@ def airplane_details(airplanes: DataFrame, airplane_models: DataFrame,
         "max_weight", "max_distance", "engine_type",
         tf.airplane_size_category("max_seats").alias("airplane_size_category"),
         tf.airplane_range_category("max_distance").alias("airplane_range_category"),
-        F.lit(run_ts).cast("timestamp").alias("updated_at"),
+        tf.instant(run_ts).alias("updated_at"),
     )
 
 
@@ -48,7 +48,7 @@ def mart_airplanes(details: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return (details.withColumnsRenamed({
         "airplane_size_category": "aircraft_size_category",
         "airplane_range_category": "aircraft_range_category",
-    }).withColumn("updated_at", F.lit(run_ts).cast("timestamp")))
+    }).withColumn("updated_at", tf.instant(run_ts)))
 
 
 def largest_spec_per_airplane(details: DataFrame) -> DataFrame:

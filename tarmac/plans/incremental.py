@@ -26,13 +26,14 @@ def refresh_orders_refined(target: DataFrame | None, sources: Sources,
                            params: RunParams) -> DataFrame:
     """Upsert current orders delivered after the target's mark, refined
     against current trips. Rows of other orders stay exactly as stored."""
-    cur_orders = current_bookings(sources.bookings)
     cur_trips = current_trips(sources.trips)
     mark = None if target is None else high_water_mark(target)
     if mark is None:
-        return orders.orders_refined(cur_orders, cur_trips, params.run_ts)
-    delta = orders.orders_refined(cur_orders.filter(F.col("loaded_at") > F.lit(mark)),
-                                  cur_trips, params.run_ts)
+        return orders.orders_refined(current_bookings(sources.bookings), cur_trips, params.run_ts)
+    # An order's latest delivery is new exactly when it has a new delivery, so
+    # the scan itself can skip the older ones.
+    new = sources.bookings.filter(F.col("loaded_at") > tf.instant(mark))
+    delta = orders.orders_refined(current_bookings(new), cur_trips, params.run_ts)
     return upsert(target, delta, "order_id")
 
 
@@ -40,21 +41,23 @@ def refresh_trips_enriched(target: DataFrame | None, sources: Sources,
                            params: RunParams) -> DataFrame:
     """Upsert current trips delivered after the mark and every trip that has
     not ended by ``as_of``."""
-    cur_trips = current_trips(sources.trips)
     mark = None if target is None else high_water_mark(target)
     if mark is None:
-        return trips.enrich_trips(cur_trips, params.run_ts)
-    changed = (F.col("loaded_at") > F.lit(mark)) | \
-        (tf.end_date_or_open("end_timestamp") >= F.lit(params.as_of))
-    return upsert(target, trips.enrich_trips(cur_trips.filter(changed), params.run_ts), "trip_id")
+        return trips.enrich_trips(current_trips(sources.trips), params.run_ts)
+    new = current_trips(sources.trips.filter(F.col("loaded_at") > tf.instant(mark)))
+    fresh = trips.enrich_trips(new, params.run_ts)
+    # Open trips without a new delivery are as stored but for their stamp.
+    still_open = (trips.open_trips(target, params.as_of).join(new, "trip_id", "left_anti")
+                  .withColumn("updated_at", tf.instant(params.run_ts)))
+    return upsert(target, fresh.unionByName(still_open.select(*fresh.columns)), "trip_id")
 
 
 def customers_to_refresh(refined_orders: DataFrame, cur_customers: DataFrame, mark) -> DataFrame:
     """Customer ids with a refreshed order stamped after the mark, or whose
     current profile was delivered at or after it."""
-    by_orders = (refined_orders.filter(F.col("updated_at") > F.lit(mark))
+    by_orders = (refined_orders.filter(F.col("updated_at") > tf.instant(mark))
                  .select("customer_id").filter(F.col("customer_id").isNotNull()))
-    by_profile = cur_customers.filter(F.col("loaded_at") >= F.lit(mark)).select("customer_id")
+    by_profile = cur_customers.filter(F.col("loaded_at") >= tf.instant(mark)).select("customer_id")
     return by_orders.unionByName(by_profile).distinct()
 
 
@@ -101,7 +104,7 @@ def touched_flight_dates(sources: Sources, mark: dt.datetime) -> DataFrame:
     the old and new departure dates of trips re-delivered after it, the old
     and new flight dates of orders re-delivered after it, and the dates of
     trips flown by airplanes whose airplane or model rows arrived after it."""
-    after = F.col("loaded_at") > F.lit(mark)
+    after = F.col("loaded_at") > tf.instant(mark)
     all_trips = sources.trips
     cur_trips = current_trips(all_trips)
     old_trips = latest_by_key(all_trips.filter(~after), "trip_id")
@@ -156,8 +159,10 @@ def refresh_daily_aggregations(target: DataFrame, sources: Sources, params: RunP
     if mark is None:
         touched = spine
     else:
+        # Dates that entered the calendar since the last run are new as well.
+        missing = spine.join(target.select("aggregation_date"), "aggregation_date", "left_anti")
         touched = touched_flight_dates(sources, mark).join(
-            F.broadcast(spine), "aggregation_date", "left_semi")
+            F.broadcast(spine), "aggregation_date", "left_semi").unionByName(missing).distinct()
     cur_trips = current_trips(sources.trips)
     dates = F.broadcast(touched.withColumnRenamed("aggregation_date", "flight_date"))
     enriched = trips.enrich_trips(cur_trips, params.run_ts).join(dates, "flight_date",
@@ -178,6 +183,6 @@ def refresh_daily_aggregations(target: DataFrame, sources: Sources, params: RunP
         rolling_changed = rolling_changed | tf.null_safe_differs(
             F.col(f"last_{n}days_revenue"), F.col(f"_old_{n}"))
     stamped = rolled.join(old, "aggregation_date", "left").withColumn(
-        "updated_at", F.when(rolling_changed, F.lit(params.run_ts).cast("timestamp"))
+        "updated_at", F.when(rolling_changed, tf.instant(params.run_ts))
         .otherwise(F.col("updated_at")))
     return stamped.select(*daily.DAILY_COLUMNS).orderBy("aggregation_date")

@@ -14,6 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac import functions as tf
+
 from tarmac.config import RunParams
 from tarmac.plans import calendar, customers, daily, fleet, orders, trips
 from tarmac.sources import Sources, current_bookings, current_customers, current_trips
@@ -92,13 +94,13 @@ class ModelSet:
     @cached_property
     def mart_customer_aggregations(self) -> DataFrame:
         return self.customer_aggregations.withColumn(
-            "updated_at", F.lit(self.params.run_ts).cast("timestamp"))
+            "updated_at", tf.instant(self.params.run_ts))
 
     @cached_property
     def mart_customer_groups(self) -> DataFrame:
         return self.sources.customer_groups.select(
             "customer_group_id", "type", "name", "registry_number",
-            F.lit(self.params.run_ts).cast("timestamp").alias("updated_at"))
+            tf.instant(self.params.run_ts).alias("updated_at"))
 
     def model(self, name: str) -> DataFrame:
         if name not in MODEL_NAMES:

@@ -52,7 +52,7 @@ def refine_orders(orders_with_dates: DataFrame, run_ts: dt.datetime) -> DataFram
         tf.status_flag("status", tf.STATUS_CANCELLED).alias("is_cancelled"),
         tf.seat_row("seat_number_assigned").alias("seat_row"),
         tf.seat_position("seat_number_assigned").alias("seat_position"),
-        F.lit(run_ts).cast("timestamp").alias("updated_at"),
+        tf.instant(run_ts).alias("updated_at"),
     )
 
 
@@ -69,7 +69,7 @@ def mart_orders(refined: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.col("flight_date").alias("flight_date_key"),
         "price", "seat_number_assigned", "status", "seat_row", "seat_position",
         "is_completed", "is_cancelled",
-        F.lit(run_ts).cast("timestamp").alias("updated_at"),
+        tf.instant(run_ts).alias("updated_at"),
     )
 
 

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac import functions as tf
+
 from tarmac.config import RunParams
 from tarmac.operators.upsert import high_water_mark
 from tarmac.plans import calendar, customers, daily, fleet, incremental, orders, trips
@@ -68,10 +70,10 @@ def _full_builders(sources: Sources, store: TableStore,
         "mart_airplanes": lambda: fleet.mart_airplanes(store.read("airplane_details"),
                                                        p.run_ts),
         "mart_customer_aggregations": lambda: store.read("customer_aggregations").withColumn(
-            "updated_at", F.lit(p.run_ts).cast("timestamp")),
+            "updated_at", tf.instant(p.run_ts)),
         "mart_customer_groups": lambda: sources.customer_groups.select(
             "customer_group_id", "type", "name", "registry_number",
-            F.lit(p.run_ts).cast("timestamp").alias("updated_at")),
+            tf.instant(p.run_ts).alias("updated_at")),
     }
 
 
@@ -146,7 +148,7 @@ def check_run_is_later(store: TableStore, params: RunParams, run_id: str) -> Non
                 store.committed_in(name, run_id):
             continue
         mark = high_water_mark(store.read(name))
-        if mark is not None and mark >= params.run_ts:
+        if mark is not None and mark.replace(tzinfo=None) >= params.run_ts:
             raise ValueError(f"run_ts {params.run_ts} is not after {name}'s mark {mark}")
 
 
@@ -179,7 +181,7 @@ def run_incremental_cycle(sources: Sources, store: TableStore, params: RunParams
 
 def cycle_report(store: TableStore, params: RunParams) -> DataFrame:
     """Rows and rows stamped with ``run_ts`` in each stored model."""
-    stamp = F.lit(params.run_ts).cast("timestamp")
+    stamp = tf.instant(params.run_ts)
     parts = []
     for name in MODEL_NAMES:
         table = store.read(name)

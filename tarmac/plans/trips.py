@@ -36,14 +36,14 @@ def enrich_trips(current_trips: DataFrame, run_ts: dt.datetime) -> DataFrame:
         tf.is_weekend(start).alias("is_weekend"),
         tf.time_of_day_category(start).alias("time_of_day_category"),
         tf.route("origin_city", "destination_city").alias("route"),
-        F.lit(run_ts).cast("timestamp").alias("updated_at"),
+        tf.instant(run_ts).alias("updated_at"),
     )
 
 
 def mart_trips(enriched: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Trip mart: three reporting renames and a fresh stamp."""
     return (enriched.withColumnsRenamed(MART_TRIP_RENAMES)
-            .withColumn("updated_at", F.lit(run_ts).cast("timestamp")))
+            .withColumn("updated_at", tf.instant(run_ts)))
 
 
 def open_trips(enriched: DataFrame, as_of: dt.date) -> DataFrame:

@@ -42,7 +42,7 @@ def export_by_flight_month(refined: DataFrame, store: TableStore, run_id: str,
         chosen = F.coalesce(chosen, F.lit(False))
         kept = store.read(EXPORT_TABLE).filter(~chosen)
         fresh = kept.unionByName(fresh.filter(chosen).select(*kept.columns))
-    return store.write(EXPORT_TABLE, fresh.repartition("flight_month"), run_id,
+    return store.write(EXPORT_TABLE, fresh.hint("rebalance", "flight_month"), run_id,
                        partition_by=["flight_month"])
 
 

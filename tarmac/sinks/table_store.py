@@ -29,6 +29,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from tarmac import functions as tf
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -78,7 +80,9 @@ class TableStore:
                 for r in records.orderBy("version", "committed_at").collect():
                     by_version[r["version"]] = r.asDict()
                 self._log[name] = [by_version[v] for v in sorted(by_version)]
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._log[name] = []
         return list(self._log[name])
 
@@ -173,7 +177,7 @@ def run_id_of(run_ts: dt.datetime) -> str:
 
 def count_stamped(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Rows whose ``updated_at`` equals ``run_ts`` (as a one-row frame)."""
-    return df.agg(F.count_if(F.col("updated_at") == F.lit(run_ts).cast("timestamp"))
+    return df.agg(F.count_if(F.col("updated_at") == tf.instant(run_ts))
                   .alias("rows_stamped"))
 
 

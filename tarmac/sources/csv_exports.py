@@ -31,7 +31,7 @@ def type_text_rows(rows: DataFrame, schema: T.StructType, run_ts: dt.datetime) -
     cols = []
     for f in schema.fields:
         if f.name == "loaded_at":
-            cols.append(F.lit(run_ts).cast("timestamp").alias("loaded_at"))
+            cols.append(tf.instant(run_ts).alias("loaded_at"))
             continue
         text = tf.strip_blanks(F.col(f.name))
         text = F.when(F.length(text) > 0, text)

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import functions as tf
+
 from tarmac import schemas
 
 
@@ -95,5 +97,5 @@ class Sources:
         for name in ("customers", "customer_groups", "airplanes",
                      "airplane_models", "trips", "bookings"):
             view._cache[name] = self.table(name).filter(
-                F.col("loaded_at") <= F.lit(cutoff))
+                F.col("loaded_at") <= tf.instant(cutoff))
         return view

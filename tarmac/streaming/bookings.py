@@ -1,9 +1,9 @@
 """Streaming jobs over the booking delivery feed.
 
 Micro-batches are applied with ``foreachBatch`` to tables in a
-``TableStore``. Every batch commits under the id ``batch-<n>``; a batch that
-is replayed after a failure finds its commit and is skipped, so with the
-query checkpoint each delivery is applied exactly once.
+``TableStore``. Every batch commits under an id of its own stream and number; a
+batch that is replayed after a failure finds its commit and is skipped, so with
+the query checkpoint each delivery is applied exactly once.
 
 Applied deliveries are kept as an append-only log with their ``loaded_at``;
 the current table is the latest logged row per order (merge on read), and a
@@ -22,14 +22,13 @@ from tarmac import functions as tf
 from tarmac.plans import orders
 from tarmac.sinks.table_store import TableStore
 from tarmac.sources.current import latest_by_key
+from tarmac.streaming.feeds import batch_run_id
 
 REFINED_LOG = "orders_refined_log"
 ORDER_STATE_LOG = "order_state_log"
 DAILY_REVENUE = "stream_daily_revenue"
-
-
-def _batch_run_id(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+HOURLY_LOG = "hourly_load_log"
+HOURLY_COUNTS = "hourly_load_counts"
 
 
 def newer_than_applied(batch_latest: DataFrame, store: TableStore, log: str,
@@ -55,12 +54,13 @@ class RefinedOrdersUpsert:
     """``foreachBatch`` function applying booking deliveries to the refined
     orders table, flight dates taken from ``current_trips``."""
 
-    def __init__(self, store: TableStore, current_trips: DataFrame):
+    def __init__(self, store: TableStore, current_trips: DataFrame, checkpoint: str = ""):
         self.store = store
+        self.checkpoint = checkpoint
         self.current_trips = current_trips
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_id = _batch_run_id(batch_id)
+        run_id = batch_run_id(self.checkpoint, batch_id)
         if self.store.committed_in(REFINED_LOG, run_id):
             return
         written_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -88,7 +88,7 @@ def compact_refined_orders(store: TableStore, run_id: str) -> None:
 def run_refined_orders_upsert(spark: SparkSession, feed: DataFrame, store: TableStore,
                               current_trips: DataFrame, checkpoint: str):
     """Process everything that has landed, then stop (``availableNow``)."""
-    query = (feed.writeStream.foreachBatch(RefinedOrdersUpsert(store, current_trips))
+    query = (feed.writeStream.foreachBatch(RefinedOrdersUpsert(store, current_trips, checkpoint))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -120,40 +120,45 @@ class DailyRevenueCorrection:
     contribution and adds its own, so only the touched dates change and the
     work per batch is proportional to the batch."""
 
-    def __init__(self, store: TableStore, current_trips: DataFrame):
+    def __init__(self, store: TableStore, current_trips: DataFrame, checkpoint: str = ""):
         self.store = store
+        self.checkpoint = checkpoint
         self.dates = current_trips.select("trip_id", tf.utc_date("start_timestamp")
                                           .alias("flight_date"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_id = _batch_run_id(batch_id)
+        run_id = batch_run_id(self.checkpoint, batch_id)
         if self.store.committed_in(DAILY_REVENUE, run_id):
             return
-        latest = latest_by_key(batch, "order_id").join(self.dates, "trip_id", "left")
-        state = latest.select("order_id", "flight_date", "price", "status", "loaded_at")
-        newer, superseded = newer_than_applied(state, self.store, ORDER_STATE_LOG, run_id)
-        delta = _contributions(newer, 1)
-        if superseded is not None:
-            delta = delta.unionByName(_contributions(superseded, -1))
+        if not self.store.committed_in(ORDER_STATE_LOG, run_id):
+            latest = latest_by_key(batch, "order_id").join(self.dates, "trip_id", "left")
+            state = latest.select("order_id", "flight_date", "price", "status", "loaded_at")
+            newer, _ = newer_than_applied(state, self.store, ORDER_STATE_LOG, run_id)
+            self.store.append(ORDER_STATE_LOG, newer.withColumnRenamed("loaded_at", "source_loaded_at")
+                              .withColumn("batch", F.lit(run_id)), run_id)
+        # Totals follow the stored rows, so what a later batch retracts is what
+        # was added, however ties within a batch were resolved.
+        applied = self.store.read(ORDER_STATE_LOG).filter(F.col("batch") == run_id)
+        delta = _contributions(applied, 1)
+        if self.store.exists(ORDER_STATE_LOG, before_run=run_id):
+            before = self.store.read(ORDER_STATE_LOG, before_run=run_id).join(
+                applied.select("order_id"), "order_id", "left_semi")
+            delta = delta.unionByName(
+                _contributions(latest_by_key(before, "order_id", "source_loaded_at"), -1))
         if self.store.exists(DAILY_REVENUE):
             delta = delta.unionByName(self.store.read(DAILY_REVENUE))
-        # The state log is committed first; a replay after a stop between
-        # the two commits reads the log as it stood before this batch.
         totals = delta.groupBy("flight_date").agg(
             F.sum("orders").cast("long").alias("orders"),
             F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
             F.sum("cancelled_orders").cast("long").alias("cancelled_orders"),
             F.sum("booked_orders").cast("long").alias("booked_orders")
         ).filter(F.col("orders") > 0).select(*DAILY_REVENUE_COLUMNS)
-        logged = newer.withColumnRenamed("loaded_at", "source_loaded_at")
-        if not self.store.committed_in(ORDER_STATE_LOG, run_id):
-            self.store.append(ORDER_STATE_LOG, logged, run_id)
         self.store.write(DAILY_REVENUE, totals, run_id)
 
 
 def run_daily_revenue(spark: SparkSession, feed: DataFrame, store: TableStore,
                       current_trips: DataFrame, checkpoint: str):
-    query = (feed.writeStream.foreachBatch(DailyRevenueCorrection(store, current_trips))
+    query = (feed.writeStream.foreachBatch(DailyRevenueCorrection(store, current_trips, checkpoint))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -162,40 +167,53 @@ def run_daily_revenue(spark: SparkSession, feed: DataFrame, store: TableStore,
 
 # Hourly delivery counts ----------------------------------------------------------------
 
-def hourly_load_counts(feed: DataFrame, current_trips: DataFrame,
-                       watermark: str = "2 hours") -> DataFrame:
-    """Tumbling one-hour windows of load time: rows, distinct orders, rows
-    without status and rows delivered after departure.
+class HourlyLoadCounts:
+    """``foreachBatch`` function counting deliveries per hour of load time.
 
-    Two chained windowed aggregations: per (hour, order) first, then per
-    hour, so the distinct order count is exact. Each hour is emitted once,
-    when the watermark (the latest load time seen minus ``watermark``)
-    passes its end; the feed's load times are delivery times, so rows later
-    than that do not occur.
+    Each batch logs its counts per hour and order, then republishes the hours
+    it touched from the log. No delivery is too late: it corrects its hour.
     """
-    starts = current_trips.select("trip_id", "start_timestamp")
-    late = F.coalesce(F.col("loaded_at") > F.col("start_timestamp"), F.lit(False))
-    per_order = (feed.withWatermark("loaded_at", watermark)
-                 .join(starts, "trip_id", "left")
-                 .groupBy(F.window("loaded_at", "1 hour"), "order_id")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.count_if(F.col("status").isNull()).alias("n_null"),
-                      F.count_if(late).alias("n_late")))
-    per_hour = per_order.groupBy(F.window(F.window_time("window"), "1 hour")).agg(
-        F.sum("n").cast("long").alias("n_rows"),
-        F.count("order_id").alias("n_orders"),
-        F.sum("n_null").cast("long").alias("n_status_null"),
-        F.sum("n_late").cast("long").alias("n_late"))
-    return per_hour.select(F.col("window.start").alias("window_start"),
-                           F.col("window.end").alias("window_end"),
-                           "n_rows", "n_orders", "n_status_null", "n_late")
-
-
-def run_hourly_load_counts(counts: DataFrame, path: str, checkpoint: str):
-    """Append completed hours to a Parquet folder (exactly once, through the
-    file sink's own commit log)."""
-    query = (counts.writeStream.outputMode("append").format("parquet")
+
+    def __init__(self, store: TableStore, current_trips: DataFrame, checkpoint: str = ""):
+        self.store = store
+        self.checkpoint = checkpoint
+        self.starts = current_trips.select("trip_id", "start_timestamp")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        run_id = batch_run_id(self.checkpoint, batch_id)
+        if self.store.committed_in(HOURLY_COUNTS, run_id):
+            return
+        if not self.store.committed_in(HOURLY_LOG, run_id):
+            late = F.coalesce(F.col("loaded_at") > F.col("start_timestamp"), F.lit(False))
+            counted = (batch.join(self.starts, "trip_id", "left")
+                       .groupBy(F.window("loaded_at", "1 hour").alias("hour"), "order_id")
+                       .agg(F.count(F.lit(1)).alias("n"),
+                            F.count_if(F.col("status").isNull()).alias("n_null"),
+                            F.count_if(late).alias("n_late")))
+            self.store.append(HOURLY_LOG, counted.select(
+                F.col("hour.start").alias("window_start"), "order_id", "n", "n_null", "n_late",
+                F.lit(run_id).alias("batch")), run_id)
+        log = self.store.read(HOURLY_LOG)
+        touched = log.filter(F.col("batch") == run_id).select("window_start").distinct()
+        per_order = (log.join(touched, "window_start", "left_semi").groupBy("window_start", "order_id")
+                     .agg(*(F.sum(c).alias(c) for c in ("n", "n_null", "n_late"))))
+        hours = per_order.groupBy("window_start").agg(
+            F.sum("n").cast("long").alias("n_rows"), F.count("order_id").alias("n_orders"),
+            F.sum("n_null").cast("long").alias("n_status_null"),
+            F.sum("n_late").cast("long").alias("n_late"))
+        hours = hours.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+                             .alias("window_end"), "n_rows", "n_orders", "n_status_null", "n_late")
+        if self.store.exists(HOURLY_COUNTS):
+            hours = hours.unionByName(
+                self.store.read(HOURLY_COUNTS).join(touched, "window_start", "left_anti"))
+        self.store.write(HOURLY_COUNTS, hours, run_id)
+
+
+def run_hourly_load_counts(spark: SparkSession, feed: DataFrame, store: TableStore,
+                           current_trips: DataFrame, checkpoint: str):
+    """Count everything that has landed, then stop (``availableNow``)."""
+    query = (feed.writeStream.foreachBatch(HourlyLoadCounts(store, current_trips, checkpoint))
              .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(path))
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return query

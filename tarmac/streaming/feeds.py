@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schemas
@@ -28,3 +30,12 @@ def sheet_file_feed(spark: SparkSession, path: str, max_files_per_trigger: int |
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(F.col("_metadata.file_path").alias("path"),
                                     F.col("value").alias("content"))
+
+
+def batch_run_id(checkpoint: str, batch_id: int) -> str:
+    """The id under which a stream's batch commits to a table store.
+
+    Spark numbers every stream's batches from 0; the checkpoint folder tells
+    streams that write to one store apart and stays the same after a restart.
+    """
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-batch-{batch_id}"

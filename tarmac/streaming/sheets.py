@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.sinks.table_store import TableStore
 from tarmac.sources import sheets
+from tarmac.streaming.feeds import batch_run_id
 
 SHEET_TABLE = "booking_sheets"
 SHEET_QUARANTINE = "booking_sheets_quarantine"
@@ -18,11 +19,12 @@ class SheetBatchIngest:
     rows, stamp the processing time and append file rows not stored yet to
     the typed table, bad rows to the quarantine."""
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, checkpoint: str = ""):
         self.store = store
+        self.checkpoint = checkpoint
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id}"
+        run_id = batch_run_id(self.checkpoint, batch_id)
         if self.store.committed_in(SHEET_TABLE, run_id):
             return
         processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -41,7 +43,7 @@ def run_sheet_ingest(spark: SparkSession, feed: DataFrame, store: TableStore,
     """Ingest every landed file not yet processed, then stop. The query
     checkpoint records processed files, so a restart resumes with the next
     unprocessed file."""
-    query = (feed.writeStream.foreachBatch(SheetBatchIngest(store))
+    query = (feed.writeStream.foreachBatch(SheetBatchIngest(store, checkpoint))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -182,3 +182,40 @@ def test_untouched_customers_keep_their_recency(spark, built):
         built["customer_aggregations"], orders, src, next_day), "customer_id")
     assert customers[2].days_since_last_booking == 7
     assert customers[2].updated_at == T
+
+
+def test_daily_refresh_fills_days_that_entered_the_calendar(spark):
+    src = sources_from(spark, base_rows())
+    before = ModelSet(src, AT_T).daily_aggregations
+    stored = spark.createDataFrame(before.collect(), before.schema)
+    later = RunParams(as_of=dt.date(2024, 9, 9), run_ts=dt.datetime(2024, 9, 9, 6), spine_start=START)
+    refreshed = incremental.refresh_daily_aggregations(stored, src, later).drop("updated_at")
+    full = ModelSet(src, later).daily_aggregations.drop("updated_at")
+    assert [tuple(r) for r in refreshed.collect()] == [tuple(r) for r in full.collect()]
+
+
+def test_order_refresh_pushes_the_load_filter_to_the_scan(spark, built, sf0001):
+    from tarmac.sources import Sources
+
+    refreshed = incremental.refresh_orders_refined(built["orders_refined"], Sources(spark, sf0001), RUN)
+    plan = refreshed._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "bookings.parquet" in line]
+    assert scans and all("GreaterThan(loaded_at" in line for line in scans)
+
+
+def test_time_stamps_do_not_depend_on_the_machines_zone(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    code = """
+import datetime as dt
+from pyspark.sql import SparkSession, functions as F
+from tarmac import functions as tf
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.sql.session.timeZone", "UTC").getOrCreate())
+print(spark.range(1).select(tf.instant(dt.datetime(2026, 7, 1)).cast("string")).first()[0])
+"""
+    ran = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=120,
+                         env=os.environ | {"TZ": "America/New_York"}, check=True)
+    assert ran.stdout.strip().endswith("2026-07-01 00:00:00")

@@ -51,3 +51,22 @@ def test_daily_revenue_corrects_in_place(spark, scratch):
     row = store.read(sb.DAILY_REVENUE).filter(F.col("flight_date") == dt.date(2024, 9, 1)).first()
     assert (row.orders, row.revenue, row.cancelled_orders, row.booked_orders) == \
         (2, Decimal("35.00"), 1, 1)
+
+
+def test_two_streams_into_one_store_keep_every_order(spark, scratch):
+    store = TableStore(spark, scratch)
+    for order, checkpoint in ((1, "/feeds/a"), (2, "/feeds/b")):
+        sb.RefinedOrdersUpsert(store, _trips(spark), checkpoint)(
+            _batch(spark, [(order, 5, 10, Decimal("10"), "1A", "Booked", T1)]), 0)
+    assert {r.order_id for r in sb.current_refined_orders(store).collect()} == {1, 2}
+
+
+def test_hourly_counts_take_late_rows_in(spark, scratch):
+    store = TableStore(spark, scratch)
+    apply = sb.HourlyLoadCounts(store, _trips(spark))
+    apply(_batch(spark, [(1, 5, 10, None, "1A", None, T3), (1, 5, 10, None, "1A", "Booked", T3)]), 0)
+    apply(_batch(spark, [(2, 5, 10, None, "1A", "Booked", T1), (3, 5, None, None, "1A", "Booked", T3)]), 1)
+    apply(_batch(spark, [(3, 5, None, None, "1A", "Booked", T3)]), 1)
+    counts = store.read(sb.HOURLY_COUNTS).orderBy("window_start").select(
+        "n_rows", "n_orders", "n_status_null", "n_late").collect()
+    assert [tuple(r) for r in counts] == [(1, 1, 0, 0), (3, 2, 1, 0)]
