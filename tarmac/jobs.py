@@ -148,6 +148,12 @@ def trip_load_factor(spark, source_dir, params=None) -> DataFrame:
     return reports.trip_load_factor(m.current_trips, m.current_bookings, m.airplane_details)
 
 
+def weekly_route_capacity(spark, source_dir, params=None) -> DataFrame:
+    """Seats offered against seats sold per route and ISO week."""
+    m = _m(spark, source_dir, params)
+    return reports.weekly_route_capacity(m.trips_enriched, trip_load_factor(spark, source_dir, params))
+
+
 def overbooked_trips(spark, source_dir, params=None) -> DataFrame:
     """Trips that sold more live seats than their airplane holds."""
     m = _m(spark, source_dir, params)
@@ -337,6 +343,11 @@ def booking_status_history(spark, source_dir, params=None) -> DataFrame:
     return history.status_history(Sources(spark, source_dir).bookings)
 
 
+def order_status_timeline(spark, source_dir, params=None) -> DataFrame:
+    """Per order, the time spent in each status between deliveries."""
+    return history.status_timeline(Sources(spark, source_dir).bookings)
+
+
 def customer_history_versions(spark, source_dir, params=None) -> DataFrame:
     """Every version of each customer's profile with its validity."""
     return history.customer_versions(Sources(spark, source_dir).customers)

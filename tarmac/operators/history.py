@@ -117,3 +117,26 @@ def schedule_changes(trips: DataFrame) -> DataFrame:
     return with_prev.filter(changed).select(
         "trip_id", "changed_at", "old_start", "new_start", "old_end", "new_end",
         tf.whole_minutes_between("new_start", "old_start").alias("shift_minutes"))
+
+
+def status_timeline(bookings: DataFrame) -> DataFrame:
+    """Per order and status it ever had: when it was first entered, how often,
+    the whole seconds it held until the next delivery, and whether it is current.
+
+    Exact copies count once. The time after an order's last delivery isn't
+    counted. NULL is a status of its own.
+    """
+    deliveries = bookings.select("order_id", "loaded_at", "status").distinct()
+    order = Window.partitionBy("order_id").orderBy("loaded_at", "status")
+    following = F.lead("loaded_at").over(order)
+    held = deliveries.select(
+        "order_id", "status", "loaded_at",
+        (F.row_number().over(order) == 1).alias("is_first"),
+        (~F.lag("status").over(order).eqNullSafe(F.col("status"))).alias("changed"),
+        (F.unix_micros(following) - F.unix_micros("loaded_at")).alias("micros"))
+    return held.groupBy("order_id", "status").agg(
+        F.min("loaded_at").alias("first_entered_at"),
+        F.count_if(F.col("is_first") | F.col("changed")).alias("n_entries"),
+        F.floor(F.coalesce(F.sum("micros"), F.lit(0)) / 1_000_000).cast("long")
+         .alias("seconds_in_status"),
+        F.bool_or(F.col("micros").isNull()).alias("is_current"))

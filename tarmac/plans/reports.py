@@ -167,6 +167,26 @@ def trip_load_factor(current_trips: DataFrame, current_orders: DataFrame,
     )
 
 
+def weekly_route_capacity(trips: DataFrame, load_factor: DataFrame) -> DataFrame:
+    """Per route and ISO week (its Monday): seats offered against seats sold.
+
+    Trips whose airplane has no capacity of at least 1 are counted apart and
+    left out of the load factor.
+    """
+    known = F.coalesce(F.col("max_seats") >= 1, F.lit(False))
+    sold = F.sum(F.when(known, F.col("seats_sold")))
+    offered = F.coalesce(F.sum(F.when(known, F.col("max_seats"))), F.lit(0)).cast("long")
+    return (trips.filter(F.col("route").isNotNull())
+            .select("trip_id", "route", tf.week_start("flight_date").alias("week_start"))
+            .join(load_factor.select("trip_id", "max_seats", "seats_sold"), "trip_id")
+            .groupBy("route", "week_start")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.count_if(~known).alias("flights_unknown_capacity"),
+                 offered.alias("seats_offered"),
+                 F.sum("seats_sold").alias("seats_sold"),
+                 F.when(offered > 0, sold / offered).alias("load_factor")))
+
+
 def overbooked_trips(load_factor: DataFrame, current_trips: DataFrame) -> DataFrame:
     """Trips that sold more live seats than their airplane holds."""
     over = load_factor.filter(F.col("max_seats").isNotNull()
