@@ -112,57 +112,57 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     if not best:
         return ToxicityModel(weights, prior)
     slots, ratio = np.array([r["slot"] for r in best]), np.array([r["ratio"] for r in best])
-    ratios = np.zeros(1 << SLOT_BITS)
-    ratios[slots] = ratio
-    used = ratios != 0
+    column_of = np.zeros(1 << SLOT_BITS, np.uint16)
+    column_of[slots] = np.arange(len(slots))
+    used = np.zeros(1 << SLOT_BITS, bool)
+    used[slots] = True
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_slots(t.as_py() or "", used).astype("<u4").tobytes()
-                     for t in batch.column(0)]
+            found = [column_of[text_slots(t.as_py() or "", used)].tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.binary()), batch.column(1)], ["slots", "target"])
+                [pa.array(found, pa.binary()), batch.column(1)], ["columns", "target"])
 
+    # Two bytes for each kept n-gram of at most ``max_rows`` texts.
     features = (sample.select(text_col, "target")
-                .mapInArrow(rows, "slots binary, target int").collect())
+                .mapInArrow(rows, "columns binary, target int").collect())
     fitted, intercept = _fit_regression(
-        [np.frombuffer(r["slots"], "<u4") for r in features],
-        np.array([r["target"] == 1 for r in features], float), ratios, prior)
-    return ToxicityModel(fitted * ratios, intercept)
+        [np.frombuffer(r["columns"], np.uint16) for r in features],
+        np.array([r["target"] == 1 for r in features], float), ratio, prior)
+    weights[slots] = fitted * ratio
+    return ToxicityModel(weights, intercept)
 
 
-def _fit_regression(rows, targets, ratios, intercept, penalty=0.02, steps=150):
-    """Logistic regression over the scaled slots, by accelerated gradient steps.
+def _fit_regression(rows, targets, scale, intercept, penalty=0.02, steps=150):
+    """Logistic regression over scaled columns, by accelerated gradient steps.
 
-    ``penalty`` is the weight of the squared coefficients for each text. Texts
-    are worked through in blocks, so that intermediate arrays stay small.
+    ``rows`` holds the columns that each text has. ``penalty`` is the weight of
+    the squared coefficients for each text. Texts are worked through in blocks,
+    so that intermediate arrays stay small.
     """
-    slots = np.flatnonzero(ratios)
-    place = np.zeros(len(ratios), np.int32)
-    place[slots] = np.arange(len(slots))
-    scale = ratios[slots]
     blocks = []
     for start in range(0, len(rows), 1000):
         part = rows[start:start + 1000]
-        row = np.repeat(np.arange(len(part), dtype=np.int32), [len(r) for r in part])
-        blocks.append((slice(start, start + len(part)), row, place[np.concatenate(part)]))
+        blocks.append((slice(start, start + len(part)), [len(r) for r in part], np.concatenate(part)))
 
     def times(w):
         scaled = scale * w
-        return np.concatenate([np.bincount(row, scaled[column], at.stop - at.start)
-                               for at, row, column in blocks])
+        return np.concatenate([
+            np.bincount(np.repeat(np.arange(len(sizes)), sizes), scaled[columns], len(sizes))
+            for _, sizes, columns in blocks])
 
     def transposed(x):
-        return scale * sum(np.bincount(column, x[at][row], len(slots)) for at, row, column in blocks)
+        return scale * sum(np.bincount(columns, np.repeat(x[at], sizes), len(scale))
+                           for at, sizes, columns in blocks)
 
     # The largest curvature, by power iteration, bounds the step.
-    v = np.ones(len(slots))
+    v = np.ones(len(scale))
     for _ in range(20):
         v = transposed(times(v))
         size = np.linalg.norm(v)
         v /= size or 1
     step = 1 / (0.25 * size / len(rows) * 1.1 + penalty / len(rows) + 0.25)
-    w = ahead = np.zeros(len(slots))
+    w = ahead = np.zeros(len(scale))
     b = b_ahead = intercept
     for k in range(steps):
         error = _sigmoid(b_ahead + times(ahead)) - targets
@@ -171,9 +171,7 @@ def _fit_regression(rows, targets, ratios, intercept, penalty=0.02, steps=150):
         momentum = k / (k + 3)
         ahead, b_ahead = new + momentum * (new - w), new_b + momentum * (new_b - b)
         w, b = new, new_b
-    weights = np.zeros(len(ratios))
-    weights[slots] = w
-    return weights, float(b)
+    return w, float(b)
 
 
 def _sigmoid(x):
