@@ -133,13 +133,13 @@ def monthly_metrics(spark, source_dir, params=None) -> DataFrame:
 def route_performance(spark, source_dir, params=None) -> DataFrame:
     """Flights, seats, orders, revenue and duration per route."""
     m = _m(spark, source_dir, params)
-    return reports.route_performance(m.trips_enriched, m.orders_refined, m.airplane_details)
+    return reports.route_performance(m.trips_enriched, m.current_bookings, m.airplane_details)
 
 
 def route_daily_revenue(spark, source_dir, params=None) -> DataFrame:
     """Orders and revenue per route and flight date."""
     m = _m(spark, source_dir, params)
-    return reports.route_daily_revenue(m.trips_enriched, m.orders_refined)
+    return reports.route_daily_revenue(m.trips_enriched, m.current_bookings)
 
 
 def trip_load_factor(spark, source_dir, params=None) -> DataFrame:
@@ -164,13 +164,13 @@ def overbooked_trips(spark, source_dir, params=None) -> DataFrame:
 def airplane_utilization(spark, source_dir, params=None) -> DataFrame:
     """Flights, block hours and revenue per airplane and month."""
     m = _m(spark, source_dir, params)
-    return reports.airplane_utilization(m.trips_enriched, m.orders_refined, m.sources.airplanes)
+    return reports.airplane_utilization(m.trips_enriched, m.current_bookings, m.sources.airplanes)
 
 
 def manufacturer_revenue_rollup(spark, source_dir, params=None) -> DataFrame:
     """Revenue by manufacturer, size class and month with subtotals."""
     m = _m(spark, source_dir, params)
-    return reports.manufacturer_revenue_rollup(m.current_trips, m.orders_refined,
+    return reports.manufacturer_revenue_rollup(m.current_trips, m.current_bookings,
                                                m.airplane_details)
 
 
@@ -209,7 +209,7 @@ def customer_flight_gaps(spark, source_dir, params=None) -> DataFrame:
 def time_of_day_revenue(spark, source_dir, params=None) -> DataFrame:
     """Orders and revenue by weekday and departure bucket."""
     m = _m(spark, source_dir, params)
-    return reports.time_of_day_revenue(m.trips_enriched, m.orders_refined)
+    return reports.time_of_day_revenue(m.trips_enriched, m.current_bookings)
 
 
 def late_arriving_bookings(spark, source_dir, params=None) -> DataFrame:
@@ -238,13 +238,13 @@ def approx_daily_distinct_customers(spark, source_dir, params=None) -> DataFrame
 def approx_route_price_quantiles(spark, source_dir, params=None) -> DataFrame:
     """Approximate median and 95th-percentile price per route."""
     m = _m(spark, source_dir, params)
-    return reports.approx_route_price_quantiles(m.trips_enriched, m.orders_refined)
+    return reports.approx_route_price_quantiles(m.trips_enriched, m.current_bookings)
 
 
 def approx_top_routes(spark, source_dir, params=None) -> DataFrame:
     """The 20 heaviest routes by orders."""
     m = _m(spark, source_dir, params)
-    return reports.approx_top_routes(m.trips_enriched, m.orders_refined)
+    return reports.approx_top_routes(m.trips_enriched, m.current_bookings)
 
 
 def customers_sharing_email(spark, source_dir, params=None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Analytic reports over the published models.
 
-Each report aggregates the refined orders and enriched trips with grouped
+Each report aggregates current or refined orders and enriched trips with grouped
 aggregates and windows. Facts are reduced per trip or per key before they
 are joined, so joins carry one row per key rather than one per order.
 """
@@ -90,7 +90,7 @@ def orders_per_trip(orders: DataFrame) -> DataFrame:
             .groupBy("trip_id").agg(
                 F.count(F.lit(1)).alias("n_orders"),
                 F.sum("price").alias("revenue"),
-                F.count_if(F.col("is_cancelled")).alias("n_cancelled")))
+                F.count_if(tf.status_flag("status", tf.STATUS_CANCELLED)).alias("n_cancelled")))
 
 
 def seats_per_airplane(details: DataFrame) -> DataFrame:
@@ -122,12 +122,13 @@ def route_performance(trips: DataFrame, orders: DataFrame, details: DataFrame) -
 def route_daily_revenue(trips: DataFrame, orders: DataFrame) -> DataFrame:
     """Per route and flight date with orders: orders, revenue, cancelled
     revenue and distinct customers."""
-    routed = orders.join(trips.filter(F.col("route").isNotNull()).select("trip_id", "route"),
-                         "trip_id", "inner")
+    routed = orders.join(trips.filter(F.col("route").isNotNull())
+                         .select("trip_id", "route", "flight_date"), "trip_id", "inner")
     return routed.groupBy("route", "flight_date").agg(
         F.count(F.lit(1)).alias("total_orders"),
         _money_sum("price").alias("total_revenue"),
-        _money_sum(F.when(F.col("is_cancelled"), F.col("price"))).alias("cancelled_revenue"),
+        _money_sum(F.when(tf.status_flag("status", tf.STATUS_CANCELLED), F.col("price")))
+        .alias("cancelled_revenue"),
         F.countDistinct("customer_id").alias("distinct_customers"),
     )
 
@@ -221,14 +222,14 @@ def manufacturer_revenue_rollup(trips: DataFrame, orders: DataFrame,
     """Revenue by manufacturer, size class and month with subtotals and a
     grand total. Each order is attributed to its trip's airplane's detail row
     with the largest seat count."""
-    attribution = (trips.select("trip_id", "airplane_id")
+    departure = tf.utc_date("start_timestamp")
+    attribution = (trips.filter(departure.isNotNull())
+                   .select("trip_id", "airplane_id", tf.month_start(departure).alias("month_start"))
                    .join(largest_spec_per_airplane(details)
                          .select("airplane_id", "manufacturer",
                                  F.col("airplane_size_category").alias("size_class")),
                          "airplane_id", "left"))
-    facts = (orders.filter(F.col("flight_date").isNotNull())
-             .select("trip_id", "price", tf.month_start("flight_date").alias("month_start"))
-             .join(attribution, "trip_id", "left"))
+    facts = orders.select("trip_id", "price").join(attribution, "trip_id", "inner")
     rolled = facts.rollup("manufacturer", "size_class", "month_start").agg(
         F.count(F.lit(1)).alias("orders"),
         _money_sum("price").alias("revenue"),
