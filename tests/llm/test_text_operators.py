@@ -85,14 +85,14 @@ def test_text_without_repeats_keeps_columns_and_whole_characters(spark):
 def brute_lines(texts, min_chars):
     lines = [(t or "").split("\n") for t in texts]
     first = {}
-    runs = [(i, p, 1 << k) for i, ls in enumerate(lines) for p in range(len(ls))
-            for k in range(12) if p + (1 << k) <= len(ls)]
+    runs = [(i, p, n) for i, ls in enumerate(lines) for p in range(len(ls))
+            for n in range(1, len(ls) - p + 1)]
     for i, p, n in runs:
         first.setdefault(tuple(lines[i][p:p + n]), (i, p))
     gone = defaultdict(set)
     for i, p, n in runs:
         run = lines[i][p:p + n]
-        if sum(map(len, run)) >= min_chars and first[tuple(run)] != (i, p):
+        if sum(len(x) for x in run if x.strip()) >= min_chars and first[tuple(run)] != (i, p):
             gone[i].update(range(p, p + n))
     return ["\n".join(x for q, x in enumerate(ls) if q not in gone[i]) for i, ls in enumerate(lines)]
 
@@ -106,6 +106,19 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
     assert found == dict(enumerate(brute_lines(texts, 8)))
 
 
+def test_short_repeated_lines_go_and_paragraphs_stay_apart(spark):
+    texts = ["Home\n\nOne.\n\nTwo.", "Three.\n\nFour.\nHome\n\nFive.", "Six.\n \nSeven.\n \nEight."]
+    kept = line_runs.without_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == [texts[0], "Three.\n\nFour.\nFive.", texts[2]]
+
+
+def test_a_run_counts_with_all_its_lines(spark):
+    run = "\n".join(f"{word} line of 25 characters"[:25] for word in ("First", "Second", "Third"))
+    docs = frame(spark, [f"a\n{run}\nb", f"c\n{run}\nd"])
+    kept = line_runs.without_repeated_lines(docs, min_chars=60).orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == [f"a\n{run}\nb", "c\nd"]
+
+
 def brute_classes(texts):
     sets = []
     for text in texts:
