@@ -8,7 +8,6 @@ return documents; ``run`` stores each step's result before the next one reads it
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.llm import line_runs, packing, repeated_text, shingle_join, toxicity
 from tarmac.llm.queries import tokenizer_file
@@ -26,10 +25,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each class of near copies, the document with the least id stays."""
-    copies = (shingle_join.near_duplicates(docs).filter("component_id != doc_id")
-              .select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each class of near copies, one row with the least id stays."""
+    return shingle_join.without_near_copies(docs)
 
 
 def delete_repeated_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

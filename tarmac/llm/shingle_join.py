@@ -314,3 +314,22 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     return placed.join(least, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
+                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, of each class of near copies exactly one row.
+
+    The row with the least id stays, one without an id only if no other has
+    one. Ids may repeat or be null: rows are told apart by id and text, and of
+    rows that are equal in both, one stays.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.xxhash64(text).alias("a"), F.xxhash64(F.lit("b"), text).alias("b"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    copies = (near_duplicates(keyed.select("key", F.col("row")[text_col].alias("text")),
+                              words, percent, "key", "text")
+              .filter("component_id != key").select("key"))
+    return (keyed.join(copies, "key", "left_anti").dropDuplicates(["key"])
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns)))

@@ -13,8 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tarmac.llm import bpe, line_runs, packing, quality, repeated_text, shingle_join
 from tarmac.llm.queries import tokenizer_file
+from tarmac.llm.storage import stored
 
 DOCS = "doc_id long, text string, ids string, bytes string, _spans string"
 
@@ -139,6 +141,19 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_classes(texts)
 
 
+def test_a_document_delivered_twice_is_kept_once(spark):
+    # Made-up texts, long enough for their strings to count as repeated.
+    a, b, c = (" ".join(f"{name}{i}" for i in range(200)) for name in "abc")
+    rows = [(1, a), (1, a), (2, a + " end"), (None, b), (None, b), (None, b + " end"), (None, c), (3, c),
+            (4, "one"), (4, "two"), (5, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.delete_repeated_text):
+        docs = stored(stage(spark, docs, ""), "stage")
+    kept = sorted(((r["doc_id"] or 0, r["text"] or "") for r in docs.collect()))
+    assert len(kept) == 7 and kept[0][1] in (b, b + " end")
+    assert kept[1:] == [(1, a), (3, c), (4, "one"), (4, "two"), (5, ""), (6, "")]
+
+
 def test_quality_measures_and_cascade(spark):
     texts = random_texts(13, WORDS, 80, 90) + ["one two three four five six seven eight nine\n" * 5]
     for row in quality.judge_quality(frame(spark, texts)).collect():
