@@ -8,8 +8,9 @@ found by maximum flow, is the cheapest labelling of the whole page: a doubtful
 block goes with its surroundings.
 
 Elements that state their role (``article``, ``nav``, a class such as
-``cookie-banner``) give their blocks the highest cost either way. These blocks
-are also the labelled examples from which the classifier for all other blocks
+``cookie-banner``) give their blocks the highest cost either way. A name on an
+element around most of the page's main text (``has-sidebar``) describes the
+layout and states nothing. Blocks with a stated role are also the labelled examples from which the classifier for all other blocks
 is fitted, on a bounded sample of the pages themselves.
 """
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -98,8 +99,10 @@ def page_blocks(page: str) -> list[Block]:
     nearest open element of its name and all within.
     """
     blocks: list[Block] = []
-    # Open elements: name, number, in content, in boilerplate, skipped, in a link.
-    stack = [("", 0, False, False, False, False)]
+    # Of each block: the innermost article around it, and elements named as boilerplate.
+    around: list[tuple[int, tuple[int, ...]]] = []
+    # Open elements: name, number, article, in boilerplate, skipped, in a link, named ones.
+    stack = [("", 0, 0, False, False, False, ())]
     parts: list[str] = []
     link_chars = position = count = 0
 
@@ -110,7 +113,8 @@ def page_blocks(page: str) -> list[Block]:
             top = next(e for e in reversed(stack) if e[0] in BLOCK_TAGS or not e[0])
             at = stack.index(top)
             parent = stack[at - 1][1] if at else 0
-            blocks.append(Block(text, parent, top[0] or "-", top[2], top[3], min(link_chars, len(text))))
+            blocks.append(Block(text, parent, top[0] or "-", top[2] > 0, top[3], min(link_chars, len(text))))
+            around.append((top[2], top[6]))
         parts.clear()
         link_chars = 0
 
@@ -153,20 +157,41 @@ def page_blocks(page: str) -> list[Block]:
             position = end.end()
             continue
         count += 1
-        _, _, content, boilerplate, skipped, link = stack[-1]
+        _, _, article, boilerplate, skipped, link, names = stack[-1]
         attributes = match[3]
         named = attributes and any(
-            word.lower() in BOILERPLATE_WORDS for names in _NAMES.findall(attributes)
-            for word in _NAME_PARTS.findall("".join(names)))
-        stack.append((tag, count, content or tag in CONTENT_TAGS,
-                      boilerplate or named and tag not in ("body", "html", "article", "main")
-                      or tag in BOILERPLATE_TAGS and not (tag == "header" and content),
+            word.lower() in BOILERPLATE_WORDS for values in _NAMES.findall(attributes)
+            for word in _NAME_PARTS.findall("".join(values)))
+        if named and tag not in ("body", "html", "article", "main"):
+            names += (count,)
+        stack.append((tag, count, count if tag in CONTENT_TAGS else article,
+                      boilerplate or tag in BOILERPLATE_TAGS and not (tag == "header" and article),
                       skipped or tag in SKIPPED_TAGS and tag != "head"
-                      or bool(attributes and _HIDDEN.search(attributes)), link or tag == "a"))
+                      or bool(attributes and _HIDDEN.search(attributes)), link or tag == "a", names))
     close_block()
+    _apply_names(blocks, around)
     return blocks
 
 
+def _apply_names(blocks: list[Block], around: list[tuple[int, tuple[int, ...]]]) -> None:
+    """Mark what lies in elements named as boilerplate, unless they hold the main text.
+
+    The main text is the longest article or, without one, all text outside
+    boilerplate elements. An element with more than half of it is layout.
+    """
+    sizes: Counter[int] = Counter()
+    held: Counter[tuple[int, int]] = Counter()
+    for block, (article, names) in zip(blocks, around):
+        if not block.in_boilerplate:
+            sizes[article] += len(block.text)
+            for name in names:
+                held[article, name] += len(block.text)
+    main = max((a for a in sizes if a), key=sizes.__getitem__, default=0)
+    for block, (_, names) in zip(blocks, around):
+        if any(2 * held[main, name] <= sizes[main] for name in names):
+            block.in_boilerplate = True
+
+
 def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source in the cheapest cut.
 

@@ -29,6 +29,21 @@ def test_page_text_leaves_boilerplate_out(spark):
                      2: "", 3: "", 4: "", 5: "Cut off in the mid"}
 
 
+def test_names_of_the_layout_do_not_hide_the_text(spark):
+    # Made-up pages: a layout class around all, around an article and within one.
+    text = "<p>The first paragraph, which says a lot.</p><p>The second one, which says more.</p>"
+    side = '<div class="sidebar"><a href=a>Home</a></div>'
+    pages = spark.createDataFrame(
+        [(1, f'<div class="site has-sidebar"><article>{text}</article>{side}</div>'),
+         (2, f'<div class="site has-sidebar"><div>{text}</div>{side}</div>'),
+         (3, f'<article><div class="entry share-enabled">{text}</div></article>{side}'),
+         (4, f'<article>{text}</article><div class="comments">{"<p>A reader has this to say.</p>" * 9}</div>')],
+        "page_id long, html string")
+    texts = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    kept = "The first paragraph, which says a lot. The second one, which says more."
+    assert texts == dict.fromkeys(range(1, 5), kept)
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     random = np.random.default_rng(2)
     for _ in range(60):
