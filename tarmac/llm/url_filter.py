@@ -144,17 +144,15 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], model: UrlModel | None =
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Per row: id, ``host``, ``path``, ``rule`` and ``verdict`` (block or allow).
 
-    Without a model, one is fitted on the given URLs: those that a rule blocks
-    are labelled 1 and all others 0, as a block list leaves them. The trees so
-    carry the rules' pattern to URLs that no rule names. If the rules block
-    nothing or everything, URLs without a rule are allowed. A null URL has an
+    Without a model, one is fitted on those of the given URLs that a rule
+    decides, and carries the rules' pattern to the others. If the rules decide
+    nothing or all alike, URLs without a rule are allowed. A null URL has an
     empty host and path and no rule.
     """
     name, decided = fitting_rule(rules)
     parts = url_parts(pages.select(id_col, url_col), url_col)
     if model is None:
-        labelled = parts.select("_url", F.coalesce(decided == "block", F.lit(False))
-                                .cast("int").alias("blocked"))
+        labelled = parts.select("_url", (decided == "block").cast("int").alias("blocked"))
         model = fit_url_model(labelled.withColumnRenamed("_url", url_col), url_col=url_col)
     judged = model.judge(parts) if model else parts.withColumn("judged", F.lit(0.0))
     return judged.select(

@@ -89,6 +89,17 @@ def test_url_trees_learn_lexical_patterns(spark):
     assert right > 0.95
 
 
+def test_urls_without_a_rule_follow_the_pattern_of_the_rules(spark):
+    # Made-up URLs: blocked ones are long, and most of the long ones have no rule.
+    long = "/".join(["offer", "9" * 40])
+    rows = ([f"http://bad.test/{long}{i}" for i in range(100)] + [f"http://good.test/a{i}" for i in range(100)]
+            + [f"http://other.test/{long}{i}" for i in range(300)])
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    rules = [url_filter.UrlRule("block", "bad.test", "/"), url_filter.UrlRule("allow", "good.test", "/")]
+    found = url_filter.judge_urls(pages, rules).filter("rule IS NULL").groupBy("verdict").count().collect()
+    assert [tuple(x) for x in found] == [("block", 300)]
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     random = np.random.default_rng(4)
     plain, insults = [f"wo{i}rd" for i in range(300)], ["nastyword", "vileword"]  # made up
