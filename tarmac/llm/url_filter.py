@@ -67,7 +67,7 @@ def _suffixes() -> dict[str, Column]:
     """Hashed bins of the host's last label, its last two, and with the first folder."""
     two = F.substring_index("host", ".", -2)
     parts = {"top": F.substring_index("host", ".", -1), "domain": two,
-             "folder": F.concat_ws("/", two, F.substring_index(F.substring("path", 2, 64), "/", 1))}
+             "folder": F.concat_ws("/", two, F.substring_index(F.expr("substring(path, 2)"), "/", 1))}
     return {n: F.pmod(F.xxhash64(F.lit(n), c), F.lit(SUFFIX_BINS)).cast("int")
             for n, c in parts.items()}
 

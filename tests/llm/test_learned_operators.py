@@ -100,6 +100,14 @@ def test_urls_without_a_rule_follow_the_pattern_of_the_rules(spark):
     assert [tuple(x) for x in found] == [("block", 300)]
 
 
+def test_long_folders_are_told_apart(spark):
+    # Made-up URLs that differ only at the end of a long folder.
+    rows = [(f"http://site.test/{'f' * 80}{'ab'[i % 2]}/{i // 2 % 10}", i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "url string, blocked int")
+    model = url_filter.fit_url_model(labelled, trees=2)
+    assert model.judge(url_filter.url_parts(labelled)).filter("judged != blocked").isEmpty()
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     random = np.random.default_rng(4)
     plain, insults = [f"wo{i}rd" for i in range(300)], ["nastyword", "vileword"]  # made up
