@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (bpe, html_text, line_runs, nearest, packing, quality, repeated_text,
-                        shingle_join, toxicity, url_filter)
+from tarmac.llm import (bpe, fill_middle, filter_audit, html_text, license_scan, line_runs, nearest,
+                        packing, quality, repeated_text, shingle_join, toxicity, url_filter)
 from tarmac.llm.storage import read_table
 
 URL_RULES = [
@@ -93,3 +93,34 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     rows = read_table(spark, source_dir, "embeddings")
     return nearest.nearest_neighbours(rows, rows.filter("vec_id % 20 = 0"))
+
+
+def license_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licenses that every document names, and where its license phrases stand."""
+    found = license_scan.scan_licenses(read_table(spark, source_dir, "documents"))
+    phrases = F.filter("matches", lambda m: m["exact"])
+    places = F.transform("phrases", lambda m: m["first_word"])
+
+    def labels(matches: str):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.withColumn("phrases", phrases).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("matches").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove in each order, by language."""
+    return filter_audit.audit_orders(filter_audit.failure_sets(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")))
+
+
+def fill_in_middle_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training; digests of the result and the text."""
+    cut = fill_middle.fill_in_middle(read_table(spark, source_dir, "documents"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
