@@ -400,6 +400,13 @@ def run_full_build(spark, source_dir, params=None,
     return runs.run_full_build(Sources(spark, source_dir), store, params or RunParams())
 
 
+def audit_and_publish_models(spark, source_dir, params=None,
+                             store: TableStore | None = None) -> DataFrame:
+    """Build all models aside, test their keys and publish only sound ones."""
+    store = store or TableStore(spark, storage_root(spark))
+    return runs.audit_and_publish(Sources(spark, source_dir), store, params or RunParams())
+
+
 def export_orders_by_flight_month(spark, source_dir, params=None,
                                   store: TableStore | None = None) -> DataFrame:
     """Write refined orders into one folder per flight month; rows and

@@ -59,3 +59,13 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
     """One row: the number of non-NULL values occurring more than once."""
     return check_unique(df.select(column), column).agg(
         F.count(F.lit(1)).alias("failures"))
+
+
+def key_report(df: DataFrame, key: str) -> DataFrame:
+    """One row: all rows, rows with a NULL key, and key values found in several rows."""
+    per_key = df.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n"))
+    is_null = F.col("key").isNull()
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).alias("null_keys"),
+        F.count_if(~is_null & (F.col("n") > 1)).alias("repeated_keys"))

@@ -73,6 +73,19 @@ def customers_with_metrics(customers: DataFrame, classified: DataFrame,
     )
 
 
+def restated(aggregations: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """Stored customer rows as of another date: recency, tier and frequent-flyer
+    flag follow from the stored totals, so no order is read."""
+    tier = tf.customer_tier("total_bookings",
+                            tf.whole_months_between(F.lit(as_of), F.col("first_flight_date")))
+    return aggregations.withColumns({
+        "days_since_last_booking": F.datediff(F.lit(as_of), F.col("last_flight_date")),
+        "customer_tier": tier,
+        "is_frequent_flyer": tf.is_frequent_flyer(tier),
+        "updated_at": tf.instant(run_ts),
+    })
+
+
 def customer_aggregations(current_customers: DataFrame, refined_orders: DataFrame,
                           as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
     """Per current customer: totals, spend, flights, recency and loyalty.

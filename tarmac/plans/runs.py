@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tarmac import functions as tf
 
 from tarmac.config import RunParams
+from tarmac.operators.quality import key_report
 from tarmac.operators.upsert import high_water_mark
 from tarmac.plans import calendar, customers, daily, fleet, incremental, orders, trips
 from tarmac.plans.models import MODEL_NAMES
@@ -112,6 +113,77 @@ def run_full_build(sources: Sources, store: TableStore, params: RunParams,
     return store.summary(list(MODEL_NAMES))
 
 
+# Audited publishing ----------------------------------------------------------------
+
+# The key that each model's rows must be unique by.
+MODEL_KEYS = {
+    "orders_refined": "order_id", "mart_orders": "order_id",
+    "trips_enriched": "trip_id", "mart_trips": "trip_id",
+    "airplane_details": "airplane_id", "mart_airplanes": "airplane_id",
+    "customer_aggregations": "customer_id", "mart_customer_aggregations": "customer_id",
+    "mart_customer_groups": "customer_group_id",
+    "date_dimension": "date", "daily_aggregations": "aggregation_date",
+}
+
+AUDIT_TABLE = "model_audit"
+_AUDIT = ("table_name string, row_count bigint, null_keys bigint, repeated_keys bigint, "
+          "passed boolean, published boolean")
+
+
+def staged_name(model: str) -> str:
+    """The table that holds a model until it may be published."""
+    return f"unpublished_{model}"
+
+
+class _StagedStore(TableStore):
+    """The same store, each model's name standing for its unpublished table."""
+
+    def read(self, name: str, before_run: str | None = None) -> DataFrame:
+        return super().read(staged_name(name), before_run)
+
+    def write(self, name: str, df: DataFrame, run_id: str, partition_by=None) -> int:
+        return super().write(staged_name(name), df, run_id, partition_by)
+
+    def committed_in(self, name: str, run_id: str) -> bool:
+        return super().committed_in(staged_name(name), run_id)
+
+
+def audit_and_publish(sources: Sources, store: TableStore, params: RunParams,
+                      on_stored: Callable[[str], None] | None = None) -> DataFrame:
+    """Build all models aside, test their keys and publish those that may be.
+
+    A model passes if no key is NULL or repeated. It is published if it passes
+    and all models it reads are published; readers of the others keep the last
+    published version. Every model is built and tested whatever became of the
+    ones before it; one that could not be built counts as not passed and has
+    NULL counts. Returns the stored report, one row per model.
+    """
+    run_id = run_id_of(params.run_ts)
+    if store.committed_in(AUDIT_TABLE, run_id):
+        return store.read(AUDIT_TABLE)
+    staged = _StagedStore(sources.spark, store.root)
+    try:
+        _run_steps(staged, run_id, _full_builders(sources, staged, params), on_stored)
+    except ModelFailed:
+        pass  # the report names the models that are missing
+    store.refresh()
+    built = [name for name in MODEL_NAMES if staged.committed_in(name, run_id)]
+    tested = reduce(DataFrame.unionByName, [
+        key_report(staged.read(name), MODEL_KEYS[name]).select(F.lit(name).alias("name"), "*")
+        for name in built]).collect() if built else []
+    counts = {r["name"]: r[1:] for r in tested}
+    report: dict[str, tuple] = {}
+    for name in MODEL_NAMES:
+        rows, nulls, repeated = counts.get(name, (None, None, None))
+        passed = rows is not None and not nulls and not repeated
+        published = passed and all(report[read][-1] for read in DEPENDENCIES[name])
+        report[name] = (name, rows, nulls, repeated, passed, published)
+        if published and not store.committed_in(name, run_id):
+            store.publish(name, staged_name(name), run_id)
+    store.write(AUDIT_TABLE, sources.spark.createDataFrame(list(report.values()), _AUDIT), run_id)
+    return store.read(AUDIT_TABLE)
+
+
 def _cycle_builders(sources: Sources, store: TableStore,
                     params: RunParams) -> dict[str, Callable[[], DataFrame]]:
     builders = _full_builders(sources, store, params)

@@ -148,7 +148,23 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        row_count = self.spark.read.parquet(path).count()
+        return self._record(name, version, attempt, run_id, kind, path,
+                            self.spark.read.parquet(path).count())
+
+    def publish(self, name: str, staged: str, run_id: str) -> int:
+        """Make the latest version of table ``staged`` the next version of ``name``.
+
+        Only the commit record is written: both tables share the data, which no
+        one changes. ``staged`` has to hold one replacing version.
+        """
+        (source,) = self._live_commits(staged)
+        previous = self.latest_commit(name)
+        version = 1 if previous is None else previous["version"] + 1
+        return self._record(name, version, uuid.uuid4().hex[:12], run_id, "replace",
+                            source["path"], source["row_count"])
+
+    def _record(self, name: str, version: int, attempt: str, run_id: str, kind: str, path: str,
+                row_count: int) -> int:
         committed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame(
             [(name, run_id, kind, path, row_count, committed_at)], COMMIT_SCHEMA)
