@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.config import RunParams
 from tarmac.operators import history
-from tarmac.plans import daily, fleet, learning, network, quality, reports, runs
+from tarmac.plans import daily, demand, fleet, learning, network, order_book, persons, quality
+from tarmac.plans import reconciliation, reports, runs
 from tarmac.plans.models import ModelSet
 from tarmac.session import storage_root
 from tarmac.sinks import export
@@ -440,6 +441,37 @@ def city_hub_rank(spark, source_dir, params=None) -> DataFrame:
     return network.city_hub_rank(_current_trips(Sources(spark, source_dir).trips))
 
 
+# Past and coming flights ---------------------------------------------------------------
+
+def forward_order_book(spark, source_dir, params=None) -> DataFrame:
+    """Orders and revenue already booked for coming flights, at each month start."""
+    src, params = Sources(spark, source_dir), params or RunParams()
+    return order_book.forward_order_book(src.bookings, src.trips, params.spine_start, params.as_of)
+
+
+def trip_demand_forecast(spark, source_dir, params=None) -> DataFrame:
+    """Seats that each coming trip will have sold in the end."""
+    src = Sources(spark, source_dir)
+    return demand.trip_demand_forecast(src.trips, src.bookings, (params or RunParams()).run_ts)
+
+
+def reconcile_daily_revenue(spark, source_dir, params=None) -> DataFrame:
+    """What became of every delivered booking and its price."""
+    m = _m(spark, source_dir, params)
+    return reconciliation.reconcile_daily_revenue(m.sources.bookings, m.current_trips,
+                                                  m.params.spine_start, m.params.as_of)
+
+
+def unify_customer_accounts(spark, source_dir, params=None,
+                            store: TableStore | None = None) -> DataFrame:
+    """Persons over all their accounts; the person of each customer is stored."""
+    m = _m(spark, source_dir, params)
+    store = store or TableStore(spark, storage_root(spark))
+    store.write("person_of_customer", persons.person_of_customer(m.sources.customers),
+                run_id_of(m.params.run_ts))
+    return persons.person_totals(store.read("person_of_customer"), m.customer_aggregations)
+
+
 # Learned models ------------------------------------------------------------------------
 
 def customer_segments(spark, source_dir, params=None) -> DataFrame:

@@ -66,10 +66,9 @@ def daily_flight_activity(trips_airplanes: DataFrame) -> DataFrame:
     """Per flight date: flights, distinct airplanes and routes, average
     duration, weekend and time-of-day counts, seats and fleet mix.
 
-    Two-level aggregation: flights are reduced per (date, airplane), which
-    also yields the distinct airplanes of a date, and separately to distinct
-    (date, route) pairs, instead of expanding every row per distinct
-    aggregate."""
+    One pass in two levels: flights are reduced per (date, airplane) and per
+    (date, route) at once, as grouping sets; counting the sets' rows then gives
+    the distinct airplanes and routes of a date."""
     tod = F.col("time_of_day_category")
     counted = {
         "total_flights": F.lit(True),
@@ -84,30 +83,32 @@ def daily_flight_activity(trips_airplanes: DataFrame) -> DataFrame:
     }
     dated = trips_airplanes.filter(F.col("flight_date").isNotNull())
     duration, seats = F.col("flight_duration_hours"), F.col("max_seats")
-    per_airplane = dated.groupBy("flight_date", "airplane_id").agg(
+    sets = dated.groupingSets(
+        [["flight_date", "airplane_id"], ["flight_date", "route"]], "flight_date", "airplane_id", "route"
+    ).agg(
+        F.grouping("route").alias("_airplanes"),
         F.sum(duration).alias("_dur_sum"), F.count(duration).alias("_dur_n"),
         F.sum(seats).alias("_seat_sum"), F.count(seats).alias("_seat_n"),
         *[F.count_if(cond).alias(name) for name, cond in counted.items()])
-    per_date = per_airplane.groupBy(F.col("flight_date").alias("aggregation_date")).agg(
+
+    def total(column):
+        return F.sum(F.when(F.col("_airplanes") == 1, F.col(column)))
+
+    return sets.groupBy(F.col("flight_date").alias("aggregation_date")).agg(
         F.count("airplane_id").alias("unique_airplanes_used"),
-        (F.sum("_dur_sum") / F.sum("_dur_n")).alias("avg_flight_duration_hours"),
-        (F.sum("_seat_sum").cast("double") / F.sum("_seat_n")).alias("avg_airplane_capacity_used"),
-        *[F.sum(name).cast("long").alias(name) for name in counted])
-    routes = (dated.select("flight_date", "route").distinct()
-              .groupBy(F.col("flight_date").alias("aggregation_date"))
-              .agg(F.count("route").alias("unique_routes")))
-    return per_date.join(routes, "aggregation_date")
+        F.count("route").alias("unique_routes"),
+        (total("_dur_sum") / total("_dur_n")).alias("avg_flight_duration_hours"),
+        (total("_seat_sum").cast("double") / total("_seat_n")).alias("avg_airplane_capacity_used"),
+        *[total(name).cast("long").alias(name) for name in counted])
 
 
 def daily_revenue(refined_orders: DataFrame) -> DataFrame:
     """Per flight date: distinct customers, revenue, revenue per distinct
     trip, price statistics and revenue and counts by status flag.
 
-    Two-level aggregation instead of distinct aggregates: orders are first
-    reduced per (date, trip), which also yields the distinct trips of a
-    date, and separately to distinct (date, customer) pairs; both reductions
-    combine on the map side, so no row is expanded per distinct aggregate
-    before the shuffle.
+    One pass in two levels: orders are reduced per (date, trip) and per (date,
+    customer) at once, as grouping sets that combine on the map side; counting
+    the sets' rows then gives the distinct trips and customers of a date.
     """
     price = F.col("price")
     dated = refined_orders.filter(F.col("flight_date").isNotNull())
@@ -115,7 +116,10 @@ def daily_revenue(refined_orders: DataFrame) -> DataFrame:
     def flagged(flag):
         return F.sum(F.when(F.col(flag), price).otherwise(F.lit(0)))
 
-    per_trip = dated.groupBy("flight_date", "trip_id").agg(
+    sets = dated.groupingSets(
+        [["flight_date", "trip_id"], ["flight_date", "customer_id"]], "flight_date", "trip_id", "customer_id"
+    ).agg(
+        F.grouping("customer_id").alias("_trips"),
         F.sum(price).alias("_sum"), F.count(price).alias("_priced"),
         F.min(price).alias("_min"), F.max(price).alias("_max"),
         flagged("is_active").alias("_active_rev"), flagged("is_completed").alias("_completed_rev"),
@@ -123,24 +127,24 @@ def daily_revenue(refined_orders: DataFrame) -> DataFrame:
         F.count_if(F.col("is_active")).alias("_active"),
         F.count_if(F.col("is_completed")).alias("_completed"),
         F.count_if(F.col("is_cancelled")).alias("_cancelled"))
-    total = F.sum("_sum")
+
+    def total(column):
+        return F.sum(F.when(F.col("_trips") == 1, F.col(column)))
+
     trips = F.count("trip_id")
-    per_date = per_trip.groupBy(F.col("flight_date").alias("aggregation_date")).agg(
-        total.cast("decimal(22,2)").alias("total_revenue"),
-        F.when(trips > 0, total.cast("double") / trips).alias("avg_revenue_per_trip"),
-        F.sum("_active_rev").cast("decimal(22,2)").alias("active_revenue"),
-        F.sum("_completed_rev").cast("decimal(22,2)").alias("completed_revenue"),
-        F.sum("_cancelled_rev").cast("decimal(22,2)").alias("cancelled_revenue"),
-        (total / F.sum("_priced")).cast("decimal(16,6)").alias("avg_booking_price"),
+    return sets.groupBy(F.col("flight_date").alias("aggregation_date")).agg(
+        F.count("customer_id").alias("customers_who_booked"),
+        total("_sum").cast("decimal(22,2)").alias("total_revenue"),
+        F.when(trips > 0, total("_sum").cast("double") / trips).alias("avg_revenue_per_trip"),
+        total("_active_rev").cast("decimal(22,2)").alias("active_revenue"),
+        total("_completed_rev").cast("decimal(22,2)").alias("completed_revenue"),
+        total("_cancelled_rev").cast("decimal(22,2)").alias("cancelled_revenue"),
+        (total("_sum") / total("_priced")).cast("decimal(16,6)").alias("avg_booking_price"),
         F.min("_min").alias("min_booking_price"),
         F.max("_max").alias("max_booking_price"),
-        F.sum("_active").cast("long").alias("orders_active"),
-        F.sum("_completed").cast("long").alias("orders_completed"),
-        F.sum("_cancelled").cast("long").alias("orders_cancelled"))
-    customers = (dated.select("flight_date", "customer_id").distinct()
-                 .groupBy(F.col("flight_date").alias("aggregation_date"))
-                 .agg(F.count("customer_id").alias("customers_who_booked")))
-    return per_date.join(customers, "aggregation_date")
+        total("_active").cast("long").alias("orders_active"),
+        total("_completed").cast("long").alias("orders_completed"),
+        total("_cancelled").cast("long").alias("orders_cancelled"))
 
 
 def rolling_revenue(daily: DataFrame, days=ROLLING_REVENUE_DAYS,

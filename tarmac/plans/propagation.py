@@ -98,10 +98,8 @@ class StagedModels:
         """Merge a source's new rows into staging; returns the latest of each key."""
         table = f"new_{name}"
         if not self.store.committed_in(table, run_id):
-            key = KEYS[name]
-            others = tuple(c for c in source.columns if c not in (key, "loaded_at"))
-            self.store.write(table, latest_by_key(_delivered(source, window["since"], window["until"]),
-                                                  key, tie_breakers=others), run_id)
+            delivered = _delivered(source, window["since"], window["until"])
+            self.store.write(table, latest_by_key(delivered, KEYS[name]), run_id)
         new = self.store.read(table)
         self.staging(name).upsert(new, run_id)
         return new

@@ -27,7 +27,7 @@ import datetime as dt
 import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import functions as tf
@@ -166,9 +166,11 @@ class TableStore:
     def _record(self, name: str, version: int, attempt: str, run_id: str, kind: str, path: str,
                 row_count: int) -> int:
         committed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame(
-            [(name, run_id, kind, path, row_count, committed_at)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").parquet(
+        values = (name, run_id, kind, path, row_count, tf.instant(committed_at))
+        record = self.spark.range(0, 1, 1, 1).select(
+            *[(v if isinstance(v, Column) else F.lit(v)).cast(f.dataType).alias(f.name)
+              for v, f in zip(values, COMMIT_SCHEMA)])
+        record.write.mode("errorifexists").parquet(
             self._commit_path(name, version, attempt))
         self.commits(name)
         self._log[name].append({"table_name": name, "run_id": run_id, "kind": kind,

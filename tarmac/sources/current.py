@@ -8,10 +8,8 @@ The reduction keeps the first row per key by descending ``loaded_at``
 (``row_number() == 1``). Spark plans it with a partial group limit before
 the shuffle: every task first keeps one row per key, so a key that holds a
 large share of all rows is reduced inside each task instead of landing whole
-in one task. Because it is a window and not an aggregate over whole rows,
-Catalyst still prunes the columns a consumer does not read down to the scan.
-Differing rows of one key with the same ``loaded_at`` may resolve to either
-row unless ``tie_breakers`` name columns that order them.
+in one task. Of differing rows with the same ``loaded_at`` the greatest by its
+other columns wins, so every job that reduces a feed finds the same rows.
 """
 
 from __future__ import annotations
@@ -21,11 +19,14 @@ from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, key: str, order_col: str = "loaded_at",
-                  tie_breakers: tuple[str, ...] = ()) -> DataFrame:
+                  tie_breakers: tuple[str, ...] | None = None) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``order_col``.
 
+    Ties go by ``tie_breakers``, or by all other columns from left to right.
     Columns and their order are kept as in ``df``.
     """
+    if tie_breakers is None:
+        tie_breakers = tuple(c for c in df.columns if c not in (key, order_col))
     order = [F.col(order_col).desc()] + [F.col(c).desc() for c in tie_breakers]
     w = Window.partitionBy(key).orderBy(*order)
     return (df.filter(F.col(key).isNotNull())
