@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.config import RunParams
 from tarmac.operators import history
-from tarmac.plans import daily, demand, fleet, learning, network, order_book, persons, quality
-from tarmac.plans import reconciliation, reports, runs
+from tarmac.plans import active_customers, daily, demand, fleet, learning, network, order_book
+from tarmac.plans import persons, quality, reconciliation, reports, runs
 from tarmac.plans.models import ModelSet
 from tarmac.session import storage_root
 from tarmac.sinks import export
@@ -441,6 +441,15 @@ def city_hub_rank(spark, source_dir, params=None) -> DataFrame:
     return network.city_hub_rank(_current_trips(Sources(spark, source_dir).trips))
 
 
+def rolling_active_customers(spark, source_dir, params=None,
+                             store: TableStore | None = None) -> DataFrame:
+    """Different customers over each trailing window of the daily table."""
+    m = _m(spark, source_dir, params)
+    return active_customers.refresh_active_customers(
+        store or TableStore(spark, storage_root(spark)), m.orders_refined, m.params.spine_start,
+        m.params.as_of, run_id_of(m.params.run_ts))
+
+
 # Past and coming flights ---------------------------------------------------------------
 
 def forward_order_book(spark, source_dir, params=None) -> DataFrame:

@@ -26,8 +26,9 @@ _LIVE = "bucket int, folder string, table_schema string"
 
 
 class BucketedTable:
-    """One table of ``store``, its rows unique by ``key``.
+    """One table of ``store``, written by ``key``.
 
+    Usually a key has one row. If it has several, an upsert replaces all of them.
     ``n_buckets`` counts for the first write; later ones keep its buckets.
     """
 
@@ -72,8 +73,7 @@ class BucketedTable:
     def upsert(self, delta: DataFrame, run_id: str) -> list[int]:
         """Insert or replace rows by key; returns the rewritten buckets.
 
-        ``delta`` has unique keys and is read more than once, so it should be a
-        stored table. An empty one commits nothing once the table exists, and a
+        ``delta`` is read more than once, so it should be a stored table. An empty one commits nothing once the table exists, and a
         run that has committed this table before does not write it again.
         """
         if self.store.committed_in(self.live_list, run_id):
