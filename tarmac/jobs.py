@@ -8,8 +8,12 @@ to write, collect or stream it. Jobs use the scheduled run's parameters
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac import schemas
 from tarmac.config import RunParams
 from tarmac.operators import history
 from tarmac.plans import active_customers, daily, demand, fleet, learning, network, order_book
@@ -18,7 +22,7 @@ from tarmac.plans.models import ModelSet
 from tarmac.session import storage_root
 from tarmac.sinks import export
 from tarmac.sinks.table_store import TableStore, run_id_of
-from tarmac.sources import model_json, sheets
+from tarmac.sources import csv_exports, model_json, sheets, staging
 from tarmac.sources import Sources, current_bookings as _current_bookings
 from tarmac.sources import current_customers as _current_customers
 from tarmac.sources import current_trips as _current_trips
@@ -379,6 +383,29 @@ def ingest_booking_sheets(spark, source_dir, params=None,
     return store.read("booking_sheets")
 
 
+EXPORTED_SOURCES = ("customers", "customer_groups", "airplanes", "trips")
+
+
+def ingest_source_sheets(spark, exports_dir, params=None,
+                         store: TableStore | None = None) -> DataFrame:
+    """Load the CSV exports ``<exports_dir>/<source>/`` of four sources into one
+    typed table each; returns the rows of all four."""
+    params = params or RunParams()
+    store = store or TableStore(spark, storage_root(spark))
+    loaded = [csv_exports.load_exports(store, f"{exports_dir}/{name}", f"exported_{name}",
+                                       schemas.SOURCES[name], params.run_ts, run_id_of(params.run_ts))
+              .withColumn("table_name", F.lit(name)) for name in EXPORTED_SOURCES]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), loaded)
+    return rows.select("table_name", "customer_id", "customer_group_id", "airplane_id", "trip_id", "name",
+                       "email", "phone_number", "type", "registry_number", "airplane_model", "manufacturer",
+                       "origin_city", "destination_city", "start_timestamp", "end_timestamp", "loaded_at")
+
+
+def publish_staging_relations(spark, source_dir, params=None) -> DataFrame:
+    """Make the six staging relations queryable by name; size and freshness of each."""
+    return staging.relation_report(staging.publish_staging_relations(Sources(spark, source_dir)))
+
+
 def flatten_airplane_model_json(spark, source_dir, params=None,
                                 store: TableStore | None = None) -> DataFrame:
     """Flatten nested specification lines into one row per model, storing

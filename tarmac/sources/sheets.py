@@ -22,6 +22,9 @@ ID_PATTERN = r"^-?[0-9]+$"
 # Prices: optional minus, up to ten digits, optionally '.' and one or two digits.
 PRICE_PATTERN = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?$"
 
+# One record of a file: text without line breaks, or anything within quotes.
+RECORD = r'((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+)(?:\r?\n|$)'
+
 ID_COLUMNS = ("order_id", "customer_id", "trip_id")
 TYPED_COLUMNS = ["file_name", "row_number", "order_id", "customer_id", "trip_id", "price",
                  "seat_number_assigned", "status", "loaded_at"]
@@ -83,17 +86,17 @@ def new_rows_only(batch: DataFrame, existing: DataFrame) -> DataFrame:
 def parse_sheet_files(files: DataFrame) -> DataFrame:
     """Sheet rows from whole CSV files given as ``(path, content)``.
 
-    Each export is a small file read whole, so every line keeps its line
-    number (the header is line 1); fields are parsed with the explicit
-    all-text schema of the export.
+    Each export is a small file read whole, so every record keeps its number
+    (the header is 1, empty lines count); fields are parsed with the explicit
+    all-text schema of the export. A line break within quotes is part of a field.
     """
     lines = files.select(
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        F.posexplode(F.split(F.col("content"), r"\r?\n")).alias("_pos", "_line"))
+        F.posexplode(F.regexp_extract_all("content", F.lit(RECORD), F.lit(1))).alias("_pos", "_line"))
     body = lines.filter((F.col("_pos") > 0) & (F.length("_line") > 0))
     ddl = ", ".join(f"{f.name} STRING" for f in schemas.BOOKING_SHEET_CSV.fields)
     parsed = body.select("file_name", (F.col("_pos") + 1).cast("long").alias("row_number"),
-                         F.from_csv("_line", ddl).alias("_r"))
+                         F.from_csv("_line", ddl, {"quote": '"', "escape": '"'}).alias("_r"))
     return parsed.select("file_name", "row_number", "_r.*")
 
 
