@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac import functions as tf
@@ -42,8 +42,8 @@ def orders_with_flight_date(current_orders: DataFrame, current_trips: DataFrame)
     return current_orders.join(trip_departure_dates(current_trips), "trip_id", "left")
 
 
-def refine_orders(orders_with_dates: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Status flags, seat split and the processing stamp."""
+def refine_orders(orders_with_dates: DataFrame, run_ts: dt.datetime, *others: Column) -> DataFrame:
+    """Status flags, seat split and the processing stamp, then any other columns."""
     return orders_with_dates.select(
         "order_id", "customer_id", "trip_id", "flight_date", "price",
         "seat_number_assigned", "status",
@@ -52,7 +52,7 @@ def refine_orders(orders_with_dates: DataFrame, run_ts: dt.datetime) -> DataFram
         tf.status_flag("status", tf.STATUS_CANCELLED).alias("is_cancelled"),
         tf.seat_row("seat_number_assigned").alias("seat_row"),
         tf.seat_position("seat_number_assigned").alias("seat_position"),
-        tf.instant(run_ts).alias("updated_at"),
+        tf.instant(run_ts).alias("updated_at"), *others,
     )
 
 

@@ -5,10 +5,9 @@ Micro-batches are applied with ``foreachBatch`` to tables in a
 batch that is replayed after a failure finds its commit and is skipped, so with
 the query checkpoint each delivery is applied exactly once.
 
-Applied deliveries are kept as an append-only log with their ``loaded_at``;
-the current table is the latest logged row per order (merge on read), and a
-batch only logs deliveries newer than the one already applied for their
-order, so late or repeated deliveries never replace newer ones.
+The stream's state knows each order's newest delivery (``order_state``), so late
+or repeated deliveries never replace newer ones and the refined orders and the
+daily revenue read back no earlier orders.
 """
 
 from __future__ import annotations
@@ -23,53 +22,29 @@ from tarmac.plans import orders
 from tarmac.sinks.table_store import TableStore
 from tarmac.sources.current import latest_by_key
 from tarmac.streaming.feeds import batch_run_id
+from tarmac.streaming.order_state import newest_deliveries, order_changes
 
 REFINED_LOG = "orders_refined_log"
-ORDER_STATE_LOG = "order_state_log"
 DAILY_REVENUE = "stream_daily_revenue"
 HOURLY_LOG = "hourly_load_log"
 HOURLY_COUNTS = "hourly_load_counts"
 
 
-def newer_than_applied(batch_latest: DataFrame, store: TableStore, log: str,
-                       run_id: str, key: str = "order_id"
-                       ) -> tuple[DataFrame, DataFrame | None]:
-    """(rows of the batch newer than the applied row of their key, the
-    applied rows they supersede), against the log as it stood before this
-    batch. Only logged rows of the batch's keys are read back."""
-    if not store.exists(log, before_run=run_id):
-        return batch_latest, None
-    keys = batch_latest.select(key)
-    applied = latest_by_key(store.read(log, before_run=run_id).join(keys, key, "left_semi"),
-                            key, "source_loaded_at")
-    joined = batch_latest.join(
-        applied.select(key, F.col("source_loaded_at").alias("_applied_at")), key, "left")
-    newer = joined.filter(F.col("_applied_at").isNull()
-                          | (F.col("loaded_at") > F.col("_applied_at"))).drop("_applied_at")
-    superseded = applied.join(newer.select(key), key, "left_semi")
-    return newer, superseded
-
-
 class RefinedOrdersUpsert:
-    """``foreachBatch`` function applying booking deliveries to the refined
-    orders table, flight dates taken from ``current_trips``."""
+    """``foreachBatch`` function adding orders' newest deliveries to the refined
+    orders log; nothing is read back."""
 
-    def __init__(self, store: TableStore, current_trips: DataFrame, checkpoint: str = ""):
+    def __init__(self, store: TableStore, checkpoint: str = ""):
         self.store = store
         self.checkpoint = checkpoint
-        self.current_trips = current_trips
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, newest: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(self.checkpoint, batch_id)
         if self.store.committed_in(REFINED_LOG, run_id):
             return
         written_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        newer, _ = newer_than_applied(latest_by_key(batch, "order_id"), self.store,
-                                      REFINED_LOG, run_id)
-        refined = orders.orders_refined(newer, self.current_trips, written_at)
-        logged = refined.join(newer.select("order_id", F.col("loaded_at")
-                                           .alias("source_loaded_at")), "order_id")
-        self.store.append(REFINED_LOG, logged, run_id)
+        self.store.append(REFINED_LOG, orders.refine_orders(
+            newest, written_at, F.col("loaded_at").alias("source_loaded_at")), run_id)
 
 
 def current_refined_orders(store: TableStore) -> DataFrame:
@@ -79,8 +54,8 @@ def current_refined_orders(store: TableStore) -> DataFrame:
 
 
 def compact_refined_orders(store: TableStore, run_id: str) -> None:
-    """Replace the log by its current rows (keeps reads and batch lookups
-    proportional to the number of orders)."""
+    """Replace the log by its current rows, so that reads stay in proportion to
+    the number of orders."""
     current = latest_by_key(store.read(REFINED_LOG), "order_id", "source_loaded_at")
     store.write(REFINED_LOG, current, run_id)
 
@@ -88,7 +63,8 @@ def compact_refined_orders(store: TableStore, run_id: str) -> None:
 def run_refined_orders_upsert(spark: SparkSession, feed: DataFrame, store: TableStore,
                               current_trips: DataFrame, checkpoint: str):
     """Process everything that has landed, then stop (``availableNow``)."""
-    query = (feed.writeStream.foreachBatch(RefinedOrdersUpsert(store, current_trips, checkpoint))
+    query = (newest_deliveries(feed, current_trips).writeStream.outputMode("update")
+             .foreachBatch(RefinedOrdersUpsert(store, checkpoint))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -100,51 +76,31 @@ def run_refined_orders_upsert(spark: SparkSession, feed: DataFrame, store: Table
 DAILY_REVENUE_COLUMNS = ["flight_date", "orders", "revenue", "cancelled_orders", "booked_orders"]
 
 
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    """Each order's additive contribution to its flight date's totals."""
-    s = F.lit(sign)
-    return rows.filter(F.col("flight_date").isNotNull()).select(
-        "flight_date",
-        s.cast("long").alias("orders"),
-        (F.coalesce(F.col("price"), F.lit(0)).cast("decimal(22,2)") * s)
+def _contributions(changes: DataFrame) -> DataFrame:
+    """What each change adds to (or takes from) its flight date's totals."""
+    sign = F.col("sign").cast("long")
+    return changes.filter(F.col("flight_date").isNotNull()).select(
+        "flight_date", sign.alias("orders"),
+        (F.coalesce(F.col("price"), F.lit(0)).cast("decimal(22,2)") * F.col("sign"))
         .cast("decimal(22,2)").alias("revenue"),
-        (F.when(F.col("status") == tf.STATUS_CANCELLED, s).otherwise(0)).cast("long")
-        .alias("cancelled_orders"),
-        (F.when(F.col("status") == tf.STATUS_BOOKED, s).otherwise(0)).cast("long")
-        .alias("booked_orders"))
+        F.when(F.col("status") == tf.STATUS_CANCELLED, sign).otherwise(0).alias("cancelled_orders"),
+        F.when(F.col("status") == tf.STATUS_BOOKED, sign).otherwise(0).alias("booked_orders"))
 
 
 class DailyRevenueCorrection:
-    """``foreachBatch`` function keeping revenue per flight date over
-    current orders: a newer delivery retracts its order's previous
-    contribution and adds its own, so only the touched dates change and the
-    work per batch is proportional to the batch."""
+    """``foreachBatch`` function keeping revenue per flight date over current
+    orders: a newer delivery takes back what the replaced one had added. Only
+    the totals, one row per date, are read."""
 
-    def __init__(self, store: TableStore, current_trips: DataFrame, checkpoint: str = ""):
+    def __init__(self, store: TableStore, checkpoint: str = ""):
         self.store = store
         self.checkpoint = checkpoint
-        self.dates = current_trips.select("trip_id", tf.utc_date("start_timestamp")
-                                          .alias("flight_date"))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(self.checkpoint, batch_id)
         if self.store.committed_in(DAILY_REVENUE, run_id):
             return
-        if not self.store.committed_in(ORDER_STATE_LOG, run_id):
-            latest = latest_by_key(batch, "order_id").join(self.dates, "trip_id", "left")
-            state = latest.select("order_id", "flight_date", "price", "status", "loaded_at")
-            newer, _ = newer_than_applied(state, self.store, ORDER_STATE_LOG, run_id)
-            self.store.append(ORDER_STATE_LOG, newer.withColumnRenamed("loaded_at", "source_loaded_at")
-                              .withColumn("batch", F.lit(run_id)), run_id)
-        # Totals follow the stored rows, so what a later batch retracts is what
-        # was added, however ties within a batch were resolved.
-        applied = self.store.read(ORDER_STATE_LOG).filter(F.col("batch") == run_id)
-        delta = _contributions(applied, 1)
-        if self.store.exists(ORDER_STATE_LOG, before_run=run_id):
-            before = self.store.read(ORDER_STATE_LOG, before_run=run_id).join(
-                applied.select("order_id"), "order_id", "left_semi")
-            delta = delta.unionByName(
-                _contributions(latest_by_key(before, "order_id", "source_loaded_at"), -1))
+        delta = _contributions(changes)
         if self.store.exists(DAILY_REVENUE):
             delta = delta.unionByName(self.store.read(DAILY_REVENUE))
         totals = delta.groupBy("flight_date").agg(
@@ -158,7 +114,9 @@ class DailyRevenueCorrection:
 
 def run_daily_revenue(spark: SparkSession, feed: DataFrame, store: TableStore,
                       current_trips: DataFrame, checkpoint: str):
-    query = (feed.writeStream.foreachBatch(DailyRevenueCorrection(store, current_trips, checkpoint))
+    """Apply everything that has landed, then stop (``availableNow``)."""
+    query = (order_changes(feed, current_trips).writeStream.outputMode("update")
+             .foreachBatch(DailyRevenueCorrection(store, checkpoint))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.sinks.table_store import TableStore
 from tarmac.streaming import bookings as sb
+from tarmac.streaming import feeds
 
 T1, T2, T3 = (dt.datetime(2024, 8, d) for d in (1, 2, 3))
 
@@ -26,39 +27,68 @@ def _trips(spark):
         schemas.TRIPS)
 
 
+class Landing:
+    """A folder of deliveries; every ``deliver`` restarts the stream over it."""
+
+    def __init__(self, spark, root, run, name="feed"):
+        self.spark, self.run, self.folder = spark, run, f"{root}/{name}"
+        self.store = TableStore(spark, f"{root}/tables")
+        self.files = 0
+
+    def deliver(self, *rows):
+        _batch(self.spark, rows).coalesce(1).write.parquet(f"{self.folder}/landing/{self.files}")
+        self.files += 1
+        self.run(self.spark, feeds.booking_feed(self.spark, f"{self.folder}/landing"), self.store,
+                 _trips(self.spark), f"{self.folder}/checkpoint")
+        self.store.refresh()
+
+
 def test_upsert_keeps_the_latest_delivery(spark, scratch):
-    store = TableStore(spark, scratch)
-    apply = sb.RefinedOrdersUpsert(store, _trips(spark))
-    apply(_batch(spark, [(1, 5, 10, Decimal("10"), "1A", "Booked", T2)]), 0)
-    apply(_batch(spark, [(1, 5, 10, Decimal("10"), "1A", "Cancelled", T1),
-                         (2, 5, 10, Decimal("20"), "2A", "Booked", T1)]), 1)
-    apply(_batch(spark, [(1, 5, 10, Decimal("10"), "1A", "Cancelled", T1)]), 1)
-    current = {r.order_id: r.status for r in sb.current_refined_orders(store).collect()}
-    assert current == {1: "Booked", 2: "Booked"}
+    feed = Landing(spark, scratch, sb.run_refined_orders_upsert)
+    feed.deliver((1, 5, 10, Decimal("10"), "1A", "Booked", T2))
+    feed.deliver((1, 5, 10, Decimal("10"), "1A", "Cancelled", T1),
+                 (2, None, 10, Decimal("20"), None, "Booked", T1), (2, None, 10, Decimal("20"), None, "Booked", T1))
+    feed.deliver((1, 5, 10, Decimal("10"), "1A", "Cancelled", T1))
+    store = feed.store
+    current = {r.order_id: (r.customer_id, r.status, r.price, r.seat_row, r.flight_date)
+               for r in sb.current_refined_orders(store).collect()}
+    flight = dt.date(2024, 9, 1)
+    assert current == {1: (5, "Booked", Decimal("10.00"), "1", flight),
+                       2: (None, "Booked", Decimal("20.00"), None, flight)}
+    feed.deliver((1, 5, 10, Decimal("10"), "1A", "Finished", T3))
     sb.compact_refined_orders(store, "compact-1")
-    assert {r.order_id: r.status for r in sb.current_refined_orders(store).collect()} == current
     assert store.row_count(sb.REFINED_LOG) == 2
+    assert {r.order_id: r.status for r in sb.current_refined_orders(store).collect()} == {
+        1: "Finished", 2: "Booked"}
 
 
 def test_daily_revenue_corrects_in_place(spark, scratch):
-    store = TableStore(spark, scratch)
-    apply = sb.DailyRevenueCorrection(store, _trips(spark))
-    apply(_batch(spark, [(1, 5, 10, Decimal("10"), "1A", "Booked", T1),
-                         (2, 5, 10, Decimal("20"), "2A", "Booked", T1)]), 0)
-    apply(_batch(spark, [(1, 5, 10, Decimal("15"), "1A", "Cancelled", T2),
-                         (2, 5, 10, Decimal("99"), "2A", "Finished", T1)]), 1)
-    apply(_batch(spark, [(1, 5, 10, Decimal("15"), "1A", "Cancelled", T2)]), 1)
-    row = store.read(sb.DAILY_REVENUE).filter(F.col("flight_date") == dt.date(2024, 9, 1)).first()
+    feed = Landing(spark, scratch, sb.run_daily_revenue)
+    feed.deliver((1, 5, 10, Decimal("10"), "1A", "Booked", T1), (2, 5, 10, Decimal("20"), "2A", "Booked", T1))
+    feed.deliver((1, 5, 10, Decimal("15"), "1A", "Cancelled", T2),
+                 (2, 5, 10, Decimal("99"), "2A", "Finished", T1))
+    feed.deliver((1, 5, 10, Decimal("15"), "1A", "Cancelled", T2))
+    row = feed.store.read(sb.DAILY_REVENUE).filter(F.col("flight_date") == dt.date(2024, 9, 1)).first()
     assert (row.orders, row.revenue, row.cancelled_orders, row.booked_orders) == \
         (2, Decimal("35.00"), 1, 1)
 
 
-def test_two_streams_into_one_store_keep_every_order(spark, scratch):
+def test_a_batch_stored_before_a_crash_is_not_applied_twice(spark, scratch):
     store = TableStore(spark, scratch)
-    for order, checkpoint in ((1, "/feeds/a"), (2, "/feeds/b")):
-        sb.RefinedOrdersUpsert(store, _trips(spark), checkpoint)(
-            _batch(spark, [(order, 5, 10, Decimal("10"), "1A", "Booked", T1)]), 0)
-    assert {r.order_id for r in sb.current_refined_orders(store).collect()} == {1, 2}
+    row = (1, 5, 10, Decimal("10"), "1A", "Booked", T1, dt.date(2024, 9, 1), 1)
+    changes = spark.createDataFrame([row], ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in schemas.BOOKINGS) + ", flight_date date, sign int")
+    for _ in range(2):
+        sb.DailyRevenueCorrection(store)(changes, 0)
+        sb.RefinedOrdersUpsert(store)(changes, 0)
+    assert store.read(sb.DAILY_REVENUE).first().orders == store.row_count(sb.REFINED_LOG) == 1
+
+
+def test_two_streams_into_one_store_keep_every_order(spark, scratch):
+    for order, name in ((1, "a"), (2, "b")):
+        feed = Landing(spark, scratch, sb.run_refined_orders_upsert, name)
+        feed.deliver((order, 5, 10, Decimal("10"), "1A", "Booked", T1))
+    assert {r.order_id for r in sb.current_refined_orders(feed.store).collect()} == {1, 2}
 
 
 def test_hourly_counts_take_late_rows_in(spark, scratch):
