@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac import functions as tf
-from tarmac.sources.current import current_trips
+from tarmac.sources.current import current_trips, tie_columns
 
 # Weeks before departure that are told apart; earlier ones count as the first.
 WEEKS = 26
@@ -27,8 +27,7 @@ def seat_changes(bookings: DataFrame) -> DataFrame:
 
     Summed up to any moment they give each trip's sold seats as known then.
     """
-    others = [c for c in bookings.columns if c not in ("order_id", "loaded_at")]
-    history = Window.partitionBy("order_id").orderBy("loaded_at", *others)
+    history = Window.partitionBy("order_id").orderBy("loaded_at", *tie_columns(bookings, "order_id"))
     sold = F.col("status").isin(tf.STATUS_BOOKED, tf.STATUS_FINISHED)
     held = F.when(sold, F.col("trip_id"))
     moves = (bookings.filter("order_id IS NOT NULL").select(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac import functions as tf
-from tarmac.sources.current import latest_by_key
+from tarmac.sources.current import latest_by_key, tie_columns
 
 
 def month_number(moment: Column) -> Column:
@@ -36,12 +36,11 @@ def monthly_versions(deliveries: DataFrame, key: str, first: dt.date, last: dt.d
     inside each task, so a key with very many of them is no burden.
     """
     start, end = (d.year * 12 + d.month - 1 for d in (first, last))
-    columns = [c for c in deliveries.columns if c not in (key, "loaded_at")]
     known = F.greatest(month_number(F.col("loaded_at")) + 1, F.lit(start))
     slots = (deliveries.filter(F.col(key).isNotNull()).withColumn("known", known).filter(F.col("known") <= end)
              .withColumn("_slot", F.struct(key, "known")))
     later = F.lead("known", 1, end + 1).over(Window.partitionBy(key).orderBy("known"))
-    return (latest_by_key(slots, "_slot", tie_breakers=tuple(columns)).drop("_slot")
+    return (latest_by_key(slots, "_slot", tie_breakers=tie_columns(deliveries, key)).drop("_slot")
             .withColumn("replaced", later))
 
 

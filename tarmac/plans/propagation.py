@@ -29,7 +29,7 @@ from tarmac.schemas import KEYS
 from tarmac.sinks.bucketed_table import DEFAULT_BUCKETS, BucketedTable
 from tarmac.sinks.table_store import TableStore, run_id_of
 from tarmac.sources import Sources
-from tarmac.sources.current import latest_by_key
+from tarmac.sources.current import latest_by_key, tie_columns
 
 STAGED = ("customers", "trips", "bookings")
 MODEL_KEYS = {"trips_enriched": "trip_id", "orders_refined": "order_id",
@@ -99,7 +99,8 @@ class StagedModels:
         table = f"new_{name}"
         if not self.store.committed_in(table, run_id):
             delivered = _delivered(source, window["since"], window["until"])
-            self.store.write(table, latest_by_key(delivered, KEYS[name]), run_id)
+            self.store.write(table, latest_by_key(
+                delivered, KEYS[name], tie_breakers=tie_columns(delivered, KEYS[name])), run_id)
         new = self.store.read(table)
         self.staging(name).upsert(new, run_id)
         return new

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.plans.orders import trip_departure_dates
+from tarmac.sources.current import tie_columns
 
 OUTCOMES = ("superseded", "null_trip", "unknown_trip", "before_calendar", "after_calendar", "in_daily")
 
@@ -24,10 +25,9 @@ def reconcile_daily_revenue(bookings: DataFrame, current_trips: DataFrame, spine
     Copies are counted before rows are ranked by order, as the current-row
     reduction ranks them, so a row delivered very often is one row here.
     """
-    others = [c for c in bookings.columns if c not in ("order_id", "loaded_at")]
     copies = bookings.groupBy(*bookings.columns).agg(F.count("*").alias("copies"))
     latest = F.row_number().over(Window.partitionBy("order_id").orderBy(
-        F.col("loaded_at").desc(), *[F.col(c).desc() for c in others])) == 1
+        F.col("loaded_at").desc(), *[F.col(c).desc() for c in tie_columns(bookings, "order_id")])) == 1
     # Rows without an order are never current, and need no ranking.
     ranked = (copies.filter("order_id IS NOT NULL").withColumn("current", latest.cast("int"))
               .unionByName(copies.filter("order_id IS NULL").withColumn("current", F.lit(0))))
