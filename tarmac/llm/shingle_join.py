@@ -12,8 +12,9 @@ join computes the matrix product only where a link is possible:
   original among near copies. Columns whose rows are then in one component are
   finished, so a large group of near copies never forms all its pairs.
 - In the other columns the product accumulates how many shingles two rows
-  share. Pairs below the bound that their sizes imply are dropped; the rest are
-  compared on their whole texts.
+  share. Pairs below the bound that their sizes imply are dropped, then those
+  whose shingles are spread too differently. Only the texts of the rest are
+  fetched and compared.
 
 The order affects only the work. It comes from counts over all documents, in a
 table of fixed size that can be broadcast at any corpus size.
@@ -27,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.repeated_text import RollingHash
@@ -101,7 +102,8 @@ def _summarised(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
                 sizes.append(len(found))
                 sets.append(_set_id(found))
             if slots:
-                np.add.at(counts, np.concatenate(slots).astype(np.int64), 1)
+                counts += np.bincount(np.concatenate(slots).astype(np.int64),
+                                      minlength=len(counts)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                  pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names)
@@ -137,31 +139,38 @@ def _summarised(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
 
 
 def _commonness(counts: np.ndarray) -> np.ndarray:
-    """0 for counts up to one and a half times the mean, then one more per doubling."""
-    ratio = counts / max(counts.mean(), 8.0)
-    return np.clip(np.ceil(np.log2(np.maximum(ratio / 1.5, 1))), 0, 15).astype(np.uint64)
+    """A level from 0 to 255 for each slot, higher for larger counts.
+
+    Many shingles share a slot, so a common one shows only as an excess over the
+    usual count. Levels are fine around that count and one doubling takes about
+    eight of them far above it.
+    """
+    usual = max(float(np.median(counts)), 1.0)
+    excess = (counts.astype(np.float64) - usual) / np.sqrt(usual)
+    return np.clip(np.rint(11 * (np.arcsinh(excess / 2) + 2)), 0, 255).astype(np.uint64)
 
 
 def _leading(docs: DataFrame, common, words: int, percent: int) -> DataFrame:
-    """Each row's ``set`` and its first shingles in order, as ``keys``.
+    """Each row's ``set``, its ``spread`` and its first shingles in order, as ``keys``.
 
-    There are as many as a linked row must share one of.
+    There are as many keys as a linked row must share one of.
     """
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [f for text in batch.column(1) if len(f := shingles(text.as_py(), words))]
             keys = [_ordered(f, common.value)[:_prefix(len(f), percent)].view(np.int64) for f in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_id(f) for f in found], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["set", "keys"])
+                [pa.array([_set_id(f) for f in found], pa.int64()),
+                 pa.array([_spread(f) for f in found], pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["set", "spread", "keys"])
 
-    return docs.mapInArrow(lead, "set long, keys array<long>")
+    return docs.mapInArrow(lead, "set long, spread binary, keys array<long>")
 
 
 def _ordered(found: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The shingles as sort keys, commonness in the highest bits, in order."""
     level = common[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-    return np.sort((level << np.uint64(59)) | (found >> np.uint64(5)))
+    return np.sort((level << np.uint64(56)) | (found >> np.uint64(8)))
 
 
 def _prefix(size: int, percent: int) -> int:
@@ -175,20 +184,21 @@ def _spread(found: np.ndarray) -> bytes:
     return np.minimum(slots, 255).astype(np.uint8).tobytes()
 
 
-def _with_spread(texts: DataFrame, words: int) -> DataFrame:
-    """Add ``spread`` and the set's size ``n`` to texts."""
+def _texts_of(wanted: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """One text for each ``set`` of ``wanted``, found by the ``id`` of a row that has it."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # An id may stand for several texts; the right one has the wanted set.
         for batch in batches:
-            found = [shingles(t.as_py(), words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([_spread(f) for f in found], pa.binary()),
-                 pa.array([len(f) for f in found], pa.int64())], ["set", "text", "spread", "n"])
+            same = [_set_id(shingles(t.as_py(), words)) == s.as_py()
+                    for s, t in zip(batch.column(0), batch.column(1))]
+            yield batch.filter(pa.array(same, pa.bool_()))
 
-    return texts.mapInArrow(add, "set long, text string, spread binary, n long")
+    return (docs.join(wanted, "id").select("set", "text")
+            .mapInArrow(matching, "set long, text string").dropDuplicates(["set"]))
 
 
-def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
     """Pairs that can share enough going by their spreads.
 
     Two sets share in each slot no more than the smaller count. This bound is
@@ -205,14 +215,15 @@ def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             enough = (least.sum(axis=1, dtype=np.int64) * (100 + percent) >= percent * total)
             yield batch.select(["a", "b"]).filter(pa.array(enough | (least == 255).any(axis=1)))
 
-    sides = [texts.select(F.col("set").alias(s), F.col("spread").alias(f"{s}_spread"),
+    sides = [spreads.select(F.col("set").alias(s), F.col("spread").alias(f"{s}_spread"),
                           F.col("n").alias(f"{s}_n")) for s in ("a", "b")]
     return (pairs.join(sides[0], "a").join(sides[1], "b")
             .select("a", "b", "a_spread", "b_spread", F.expr("a_n + b_n").alias("total"))
             .mapInArrow(bound, "a long, b long"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, spreads: DataFrame, docs: DataFrame, words: int,
+              percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of sets whose texts link."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,8 +233,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                     for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (_possible(pairs, texts, percent)
-            .join(texts.select(F.col("set").alias("a"), F.col("text").alias("x")), "a")
+    possible = stored(_possible(pairs, spreads, percent), "possible_pairs")
+    either = possible.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = stored(spreads.join(either, "set").select("id", "set"), "compared_sets")
+    texts = stored(_texts_of(wanted, docs, words), "texts")
+    return (possible.join(texts.select(F.col("set").alias("a"), F.col("text").alias("x")), "a")
             .join(texts.select(F.col("set").alias("b"), F.col("text").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"))
 
@@ -260,11 +274,20 @@ def _heads(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _product(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of rows in different components that may link."""
+    """Pairs of rows in different components that may link.
+
+    ``pos`` is a column's place in the row's order and ``before`` the number of
+    mixed columns ahead of it. Two rows share at most the smaller ``before``
+    ahead of a common column, and from there on no more than either has left.
+    A pair is formed only where this suffices, which holds in every common
+    column of linked rows. So texts around one common passage form no pairs.
+    """
     a, b = rows.alias("a"), rows.alias("b")
     return _sharing_enough(
         a.join(b, F.expr(f"""a.key = b.key AND a.part != b.part AND 100 * a.n >= {percent} * b.n
-                             AND (a.n < b.n OR (a.n = b.n AND a.set < b.set))"""))
+                             AND (a.n < b.n OR (a.n = b.n AND a.set < b.set))
+                             AND (least(a.before, b.before) + least(a.n - a.pos, b.n - b.pos))
+                                 * {100 + percent} >= {percent} * (a.n + b.n)"""))
         .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"), "a.n",
                 F.col("a.prefix").alias("n_prefix"), F.col("b.n").alias("m"),
                 F.col("b.prefix").alias("m_prefix")), percent)
@@ -286,32 +309,35 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         F.min("id").alias("id"), F.first("n").alias("n")), "sets")
 
     # Columns that hold more than one row, with all that the rounds need.
-    leading = stored(_leading(docs, common, words, percent), "leading").select(
-        "set", F.explode("keys").alias("key"))
-    columns = (leading.groupBy("key")
+    leading = stored(_leading(docs, common, words, percent), "leading")
+    keys = leading.select("set", F.posexplode("keys").alias("pos", "key"))
+    columns = (keys.groupBy("key")
                .agg(F.count("*").alias("size"), (F.min("set") != F.max("set")).alias("several"))
                .filter("several").select("key", "size"))
     prefix = F.expr(f"n + 1 - ceil({percent} * n / 100)").cast("long")
-    shared = stored(leading.join(columns, "key").distinct().join(sets.select("set", "n"), "set")
+    shared = stored(keys.join(columns, "key").distinct().join(sets.select("set", "n"), "set")
                     .withColumn("prefix", prefix), "shared_columns")
-    wanted = shared.select("set").distinct().join(sets, "set").select("id", "set")
-    texts = stored(_with_spread(docs.join(wanted, "id").select("set", "text"), words), "texts")
+    spreads = stored(leading.select("set", "spread").join(shared.select("set").distinct(), "set")
+                     .dropDuplicates(["set"]).join(sets, "set"), "spreads")
 
-    links = stored(_verified(_heads(shared, percent), texts, words, percent), "head_links")
+    links = stored(_verified(_heads(shared, percent), spreads, docs, words, percent), "head_links")
     merged = connected_components(links)
     rows = (shared.join(merged.withColumnRenamed("node", "set"), "set", "left")
             .withColumn("part", F.coalesce("component", "set")))
     mixed = (rows.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q"))
              .filter("p != q").select("key"))
-    rows = stored(rows.join(mixed, "key"), "mixed_columns")
+    before = F.row_number().over(Window.partitionBy("set").orderBy("pos")) - 1
+    rows = stored(rows.join(mixed, "key").withColumn("before", before), "mixed_columns")
     pairs = stored(_product(rows, percent), "pairs")
-    links = stored(links.unionByName(_verified(pairs, texts, words, percent)), "links")
-
-    # The least id of each component.
-    placed = members.join(connected_components(links).withColumnRenamed("node", "set"), "set", "left") \
-        .withColumn("component", F.coalesce("component", "set"))
-    least = placed.filter("n > 0").groupBy("component").agg(F.min("id").alias("least"))
-    return placed.join(least, "component", "left").select(
+    links = stored(links.unionByName(_verified(pairs, spreads, docs, words, percent)), "links")
+
+    # The least id of each component, first by set, so that copies are joined once.
+    merged = stored(sets.join(connected_components(links).withColumnRenamed("node", "set"), "set"), "merged")
+    least = merged.groupBy("component").agg(F.min("id").alias("least"))
+    linked_sets = merged.join(least, "component").select("set", "least")
+    classes = stored(sets.join(linked_sets, "set", "left")
+                     .select("set", F.coalesce("least", "id").alias("least")), "classes")
+    return members.join(classes, "set", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
 

@@ -141,6 +141,31 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_classes(texts)
 
 
+def test_large_groups_of_near_copies_and_shared_passages_equal_a_comparison_of_all_pairs(spark):
+    # Made-up texts: edited copies around the threshold, and own words around one common passage.
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(160):
+        words = list(base)
+        for place in rng.sample(range(120), rng.randint(0, 5)):
+            words[place] = f"edit{rng.randint(0, 40)}"
+        texts.append(" ".join(words))
+    for i in range(120):
+        own = [f"own{i}x{k}" for k in range(rng.randint(0, 12))]
+        texts.append(" ".join([*own, *(f"p{k}" for k in range(40))]))
+    rows = shingle_join.near_duplicates(frame(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_classes(texts)
+
+
+def test_texts_under_one_id_keep_their_own_classes(spark):
+    # Made-up texts; two of them share an id, and each has a near copy.
+    a, b = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    docs = spark.createDataFrame([(1, a), (1, b), (2, a + " end"), (3, b + " end")], "doc_id long, text string")
+    rows = shingle_join.near_duplicates(docs).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in rows) == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_a_document_delivered_twice_is_kept_once(spark):
     # Made-up texts, long enough for their strings to count as repeated.
     a, b, c = (" ".join(f"{name}{i}" for i in range(200)) for name in "abc")
