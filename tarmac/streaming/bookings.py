@@ -5,14 +5,16 @@ Micro-batches are applied with ``foreachBatch`` to tables in a
 batch that is replayed after a failure finds its commit and is skipped, so with
 the query checkpoint each delivery is applied exactly once.
 
-The stream's state knows each order's newest delivery (``order_state``), so late
-or repeated deliveries never replace newer ones and the refined orders and the
-daily revenue read back no earlier orders.
+Late or repeated deliveries never replace newer ones. Refined orders are settled when
+they are read, so their batches read back no earlier orders; daily revenue compares a
+batch with the applied orders (``order_state``). The trips do not change while a stream
+runs and are reduced to their current rows once, not in every batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from tarmac import functions as tf
 from tarmac.plans import orders
 from tarmac.sinks.table_store import TableStore
-from tarmac.sources.current import latest_by_key
+from tarmac.sources.current import BOOKING_TIES, latest_by_key
 from tarmac.streaming.feeds import batch_run_id
 from tarmac.streaming.order_state import newest_deliveries, order_changes
 
@@ -47,28 +49,45 @@ class RefinedOrdersUpsert:
             newest, written_at, F.col("loaded_at").alias("source_loaded_at")), run_id)
 
 
+def _settled_orders(store: TableStore) -> DataFrame:
+    """The latest delivery of each order; a copy that came later changes nothing."""
+    log = store.read(REFINED_LOG).withColumn("_age", -F.unix_micros("updated_at"))
+    return latest_by_key(log, "order_id", "source_loaded_at", (*BOOKING_TIES, "_age")).drop("_age")
+
+
 def current_refined_orders(store: TableStore) -> DataFrame:
     """The refined orders table: the latest applied delivery of each order."""
-    return latest_by_key(store.read(REFINED_LOG), "order_id", "source_loaded_at").select(
-        *orders.ORDERS_REFINED_COLUMNS)
+    return _settled_orders(store).select(*orders.ORDERS_REFINED_COLUMNS)
 
 
 def compact_refined_orders(store: TableStore, run_id: str) -> None:
     """Replace the log by its current rows, so that reads stay in proportion to
     the number of orders."""
-    current = latest_by_key(store.read(REFINED_LOG), "order_id", "source_loaded_at")
-    store.write(REFINED_LOG, current, run_id)
+    store.write(REFINED_LOG, _settled_orders(store), run_id)
+
+
+def _run(feed: DataFrame, current_trips: DataFrame, checkpoint: str,
+         apply: Callable[[DataFrame, DataFrame, int], None]):
+    """Give every batch that has landed to ``apply``, with the current trips; then stop
+    (``availableNow``)."""
+    trips = current_trips.select("trip_id", "start_timestamp").persist()
+    try:
+        query = (feed.writeStream
+                 .foreachBatch(lambda batch, batch_id: apply(batch, trips, batch_id))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        trips.unpersist()
+    return query
 
 
 def run_refined_orders_upsert(spark: SparkSession, feed: DataFrame, store: TableStore,
                               current_trips: DataFrame, checkpoint: str):
     """Process everything that has landed, then stop (``availableNow``)."""
-    query = (newest_deliveries(feed, current_trips).writeStream.outputMode("update")
-             .foreachBatch(RefinedOrdersUpsert(store, checkpoint))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    upsert = RefinedOrdersUpsert(store, checkpoint)
+    return _run(feed, current_trips, checkpoint, lambda batch, trips, batch_id:
+                upsert(newest_deliveries(batch, trips), batch_id))
 
 
 # Daily revenue corrected in place -------------------------------------------------
@@ -115,12 +134,9 @@ class DailyRevenueCorrection:
 def run_daily_revenue(spark: SparkSession, feed: DataFrame, store: TableStore,
                       current_trips: DataFrame, checkpoint: str):
     """Apply everything that has landed, then stop (``availableNow``)."""
-    query = (order_changes(feed, current_trips).writeStream.outputMode("update")
-             .foreachBatch(DailyRevenueCorrection(store, checkpoint))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    correct = DailyRevenueCorrection(store, checkpoint)
+    return _run(feed, current_trips, checkpoint, lambda batch, trips, batch_id:
+                correct(order_changes(batch, trips, store, batch_run_id(checkpoint, batch_id)), batch_id))
 
 
 # Hourly delivery counts ----------------------------------------------------------------
@@ -170,8 +186,5 @@ class HourlyLoadCounts:
 def run_hourly_load_counts(spark: SparkSession, feed: DataFrame, store: TableStore,
                            current_trips: DataFrame, checkpoint: str):
     """Count everything that has landed, then stop (``availableNow``)."""
-    query = (feed.writeStream.foreachBatch(HourlyLoadCounts(store, current_trips, checkpoint))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    return _run(feed, current_trips, checkpoint, lambda batch, trips, batch_id:
+                HourlyLoadCounts(store, trips, checkpoint)(batch, batch_id))

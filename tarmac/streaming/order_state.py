@@ -1,67 +1,57 @@
-"""Each order's applied delivery, kept in the stream's own state.
+"""What a micro-batch of booking deliveries changes in the orders applied so far.
 
-Deliveries arrive late, repeated and in any order. Spark's state store holds the
-newest one of each order, so a micro-batch knows what a delivery replaces without
-reading anything back. State and progress are saved together in the stream's
-checkpoint: a restart neither loses nor repeats a delivery.
+Deliveries arrive late, repeated and in any order. Each order's applied deliveries
+are logged in the table store, in the few columns that totals need. A batch is
+compared with that log in one join on the order, by Spark's own operators.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tarmac import schemas
 from tarmac.plans.orders import orders_with_flight_date
+from tarmac.sinks.table_store import TableStore
+from tarmac.sources.current import BOOKING_TIES, latest_by_key, tie_columns
 
-# What is kept of a delivery besides its order and load time.
-_KEPT = {f.name: f.dataType.simpleString() for f in schemas.BOOKINGS
-         if f.name not in ("order_id", "loaded_at")} | {"flight_date": "date"}
-_STATE = "loaded_at long, delivery string"
+APPLIED_LOG = "applied_orders_log"
 
+# What totals need of an applied delivery.
+_COUNTED = ("flight_date", "price", "status")
+_REPLACED = "struct<flight_date: date, price: decimal(12,2), status: string>"
 
-def newest_deliveries(feed: DataFrame, current_trips: DataFrame) -> DataFrame:
-    """The newest delivery so far of every order in a micro-batch, with its flight date.
 
-    A plain streaming aggregate: the state is the greatest delivery by load
-    time, then by the other columns. An order whose newest delivery came earlier
-    is given again as it was.
-    """
-    known = orders_with_flight_date(feed.filter("order_id IS NOT NULL"), current_trips)
-    newest = known.groupBy("order_id").agg(F.max(F.struct("loaded_at", *_KEPT)).alias("newest"))
-    return newest.select("order_id", "newest.*")
+def newest_deliveries(batch: DataFrame, current_trips: DataFrame) -> DataFrame:
+    """The newest delivery of every order in a micro-batch, with its flight date."""
+    newest = latest_by_key(batch, "order_id", tie_breakers=tie_columns(batch, "order_id"))
+    return orders_with_flight_date(newest, current_trips)
 
 
-def order_changes(feed: DataFrame, current_trips: DataFrame) -> DataFrame:
+def order_changes(batch: DataFrame, current_trips: DataFrame, store: TableStore,
+                  run_id: str) -> DataFrame:
     """Deliveries that replace their order's applied one, each with the one it replaces.
 
-    The columns are those of the feed, the ``flight_date`` of the order's trip
-    when it was applied, and ``sign``: 1 for the new delivery, -1 for the replaced
-    one. The latest ``loaded_at`` wins; an equal or older one changes nothing.
+    The columns are ``order_id``, ``flight_date`` (of the order's trip when it was
+    applied), ``price``, ``status`` and ``sign``: 1 for the new delivery, -1 for the
+    replaced one. The latest ``loaded_at`` wins; an equal or older one changes nothing.
+    The changes are logged under ``run_id``, so a repeated batch gives the same again.
     """
-    known = orders_with_flight_date(
-        feed.filter("order_id IS NOT NULL AND loaded_at IS NOT NULL"), current_trips)
-    # Packed as one text, deliveries pass quickly through Python and stay exact.
-    packed = known.select(
-        "order_id", F.unix_micros("loaded_at").alias("loaded_at"),
-        F.to_json(F.struct(*[F.col(name).cast("string").alias(name) for name in _KEPT])).alias("delivery"))
-    changes = packed.groupBy("order_id").applyInPandasWithState(
-        _apply_newest, f"order_id long, {_STATE}, sign int", _STATE, "update", GroupStateTimeout.NoTimeout)
-    fields = F.from_json("delivery", ", ".join(f"{name} string" for name in _KEPT)).alias("fields")
-    return changes.select("order_id", F.timestamp_micros("loaded_at").alias("loaded_at"), "sign", fields).select(
-        "order_id", "loaded_at", *[F.col("fields")[name].cast(kind).alias(name) for name, kind in _KEPT.items()],
-        "sign")
-
+    if not store.committed_in(APPLIED_LOG, run_id):
+        narrow = batch.filter("loaded_at IS NOT NULL").select(
+            "order_id", "trip_id", "price", "status", "loaded_at")
+        newest = latest_by_key(narrow, "order_id", tie_breakers=BOOKING_TIES)
+        if store.exists(APPLIED_LOG):
+            applied = latest_by_key(store.read(APPLIED_LOG).select("order_id", "loaded_at", *_COUNTED),
+                                    "order_id")
+            newest = newest.join(
+                applied.select("order_id", F.col("loaded_at").alias("applied_at"),
+                               F.struct(*_COUNTED).alias("replaced")), "order_id", "left") \
+                .filter("applied_at IS NULL OR loaded_at > applied_at")
+        else:
+            newest = newest.withColumn("replaced", F.lit(None).cast(_REPLACED))
+        store.append(APPLIED_LOG, orders_with_flight_date(newest, current_trips).select(
+            "order_id", "loaded_at", *_COUNTED, "replaced", F.lit(run_id).alias("batch")), run_id)
+    logged = store.read(APPLIED_LOG).filter(F.col("batch") == run_id)
+    return logged.select("order_id", *_COUNTED, F.lit(1).alias("sign")).unionByName(
+        logged.filter("replaced IS NOT NULL").select("order_id", "replaced.*", F.lit(-1).alias("sign")))
 
-def _apply_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    applied = tuple(state.get) if state.exists else None
-    newest = max((int(loaded_at), delivery) for batch in batches
-                 for loaded_at, delivery in zip(batch["loaded_at"], batch["delivery"]))
-    if applied is None or newest[0] > applied[0]:
-        state.update(newest)
-        rows = [(*key, *newest, 1)] + ([(*key, *applied, -1)] if applied else [])
-        yield pd.DataFrame(rows, columns=["order_id", "loaded_at", "delivery", "sign"])

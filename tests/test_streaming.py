@@ -5,6 +5,7 @@ compaction keeps the current rows."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -62,6 +63,21 @@ def test_upsert_keeps_the_latest_delivery(spark, scratch):
         1: "Finished", 2: "Booked"}
 
 
+def test_a_repeated_delivery_leaves_its_order_as_it_was_written(spark, scratch):
+    feed = Landing(spark, scratch, sb.run_refined_orders_upsert)
+    delivery = (1, 5, 10, Decimal("10"), "1A", "Booked", T1)
+    feed.deliver(delivery)
+    written = sb.current_refined_orders(feed.store).collect()
+    feed.deliver(delivery)
+    assert sb.current_refined_orders(feed.store).collect() == written
+
+
+def test_daily_revenue_keeps_no_keyed_state(spark, scratch):
+    feed = Landing(spark, scratch, sb.run_daily_revenue)
+    feed.deliver((1, 5, 10, Decimal("10"), "1A", "Booked", T1))
+    assert not os.path.exists(f"{feed.folder}/checkpoint/state")
+
+
 def test_daily_revenue_corrects_in_place(spark, scratch):
     feed = Landing(spark, scratch, sb.run_daily_revenue)
     feed.deliver((1, 5, 10, Decimal("10"), "1A", "Booked", T1), (2, 5, 10, Decimal("20"), "2A", "Booked", T1))
