@@ -126,8 +126,14 @@ def status_timeline(bookings: DataFrame) -> DataFrame:
     Exact copies count once. The time after an order's last delivery isn't
     counted. NULL is a status of its own.
     """
-    deliveries = bookings.select("order_id", "loaded_at", "status").distinct()
+    # Copies follow each other in an order's sequence, so the one sort finds them; a
+    # hash table of all deliveries that a task reads would find few and fill its memory.
     order = Window.partitionBy("order_id").orderBy("loaded_at", "status")
+    is_copy = (F.lag("loaded_at").over(order).eqNullSafe(F.col("loaded_at"))
+               & F.lag("status").over(order).eqNullSafe(F.col("status"))
+               & (F.row_number().over(order) > 1))
+    deliveries = bookings.select("order_id", "loaded_at", "status", is_copy.alias("is_copy")) \
+        .filter(~F.col("is_copy"))
     following = F.lead("loaded_at").over(order)
     held = deliveries.select(
         "order_id", "status", "loaded_at",
