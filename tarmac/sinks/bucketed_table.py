@@ -91,7 +91,7 @@ class BucketedTable:
             live = dict.fromkeys(touched, (None, delta.schema.json()))
         path = f"{self.store.root}/{self.name}/data/{uuid.uuid4().hex}"
         (rows.withColumn(_BUCKET, self._bucket_of(len(live))).hint("rebalance", _BUCKET)
-         .write.partitionBy(_BUCKET).parquet(path))
+         .write.partitionBy(_BUCKET).option("compression", "zstd").parquet(path))
         written = self.store.spark.read.schema(f"{_BUCKET} int").parquet(path)
         filled = {r[0] for r in written.distinct().collect()}
         schema = next(iter(live.values()))[1]
