@@ -83,6 +83,11 @@ def new_rows_only(batch: DataFrame, existing: DataFrame) -> DataFrame:
                       ["file_name", "row_number"], "left_anti")
 
 
+def file_name_of(path: str) -> Column:
+    """The last part of a file's path."""
+    return F.regexp_extract(path, r"([^/]+)$", 1)
+
+
 def parse_sheet_files(files: DataFrame) -> DataFrame:
     """Sheet rows from whole CSV files given as ``(path, content)``.
 
@@ -91,7 +96,7 @@ def parse_sheet_files(files: DataFrame) -> DataFrame:
     all-text schema of the export. A line break within quotes is part of a field.
     """
     lines = files.select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        file_name_of("path").alias("file_name"),
         F.posexplode(F.regexp_extract_all("content", F.lit(RECORD), F.lit(1))).alias("_pos", "_line"))
     body = lines.filter((F.col("_pos") > 0) & (F.length("_line") > 0))
     ddl = ", ".join(f"{f.name} STRING" for f in schemas.BOOKING_SHEET_CSV.fields)

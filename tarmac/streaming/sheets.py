@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.sinks.table_store import TableStore
 from tarmac.sources import sheets
@@ -29,14 +30,20 @@ class SheetBatchIngest:
             return
         processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         good, bad = sheets.ingest_sheet_rows(sheets.parse_sheet_files(files), processed_at)
+        # Only rows of the batch's own files can be there already.
+        names = F.broadcast(files.select(sheets.file_name_of("path").alias("file_name")).distinct())
         if self.store.exists(SHEET_TABLE):
-            good = sheets.new_rows_only(good, self.store.read(SHEET_TABLE))
+            good = sheets.new_rows_only(good, self._stored_rows(SHEET_TABLE, names))
         if self.store.exists(SHEET_QUARANTINE):
-            bad = sheets.new_rows_only(bad, self.store.read(SHEET_QUARANTINE))
+            bad = sheets.new_rows_only(bad, self._stored_rows(SHEET_QUARANTINE, names))
         if not self.store.committed_in(SHEET_QUARANTINE, run_id):
             self.store.append(SHEET_QUARANTINE, bad, run_id)
         self.store.append(SHEET_TABLE, good, run_id)
 
+    def _stored_rows(self, table: str, names: DataFrame) -> DataFrame:
+        return self.store.read(table).select("file_name", "row_number").join(
+            names, "file_name", "left_semi")
+
 
 def run_sheet_ingest(spark: SparkSession, feed: DataFrame, store: TableStore,
                      checkpoint: str):

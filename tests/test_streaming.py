@@ -14,6 +14,7 @@ from tarmac import schemas
 from tarmac.sinks.table_store import TableStore
 from tarmac.streaming import bookings as sb
 from tarmac.streaming import feeds
+from tarmac.streaming.sheets import SHEET_TABLE, SheetBatchIngest
 
 T1, T2, T3 = (dt.datetime(2024, 8, d) for d in (1, 2, 3))
 
@@ -116,3 +117,11 @@ def test_hourly_counts_take_late_rows_in(spark, scratch):
     counts = store.read(sb.HOURLY_COUNTS).orderBy("window_start").select(
         "n_rows", "n_orders", "n_status_null", "n_late").collect()
     assert [tuple(r) for r in counts] == [(1, 1, 0, 0), (3, 2, 1, 0)]
+
+
+def test_sheet_rows_are_compared_with_rows_of_their_own_files(spark, scratch):
+    store = TableStore(spark, scratch)
+    text = "order_id,customer_id,trip_id,price,seat_number_assigned,status\n1,2,3,4.00,1A,Booked\n"
+    for batch, path in enumerate(("/day-1/a.csv", "/day-1/b.csv", "/day-2/a.csv")):
+        SheetBatchIngest(store)(spark.createDataFrame([(path, text)], "path string, content string"), batch)
+    assert [c["row_count"] for c in store.commits(SHEET_TABLE)] == [1, 1, 0]
