@@ -8,12 +8,13 @@ the query checkpoint each delivery is applied exactly once.
 Late or repeated deliveries never replace newer ones. Refined orders are settled when
 they are read, so their batches read back no earlier orders; daily revenue compares a
 batch with the applied orders (``order_state``). The trips do not change while a stream
-runs and are reduced to their current rows once, not in every batch.
+runs: their departures are stored once, not reduced again in every batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ REFINED_LOG = "orders_refined_log"
 DAILY_REVENUE = "stream_daily_revenue"
 HOURLY_LOG = "hourly_load_log"
 HOURLY_COUNTS = "hourly_load_counts"
+DEPARTURES = "stream_trip_departures"
 
 
 class RefinedOrdersUpsert:
@@ -66,19 +68,20 @@ def compact_refined_orders(store: TableStore, run_id: str) -> None:
     store.write(REFINED_LOG, _settled_orders(store), run_id)
 
 
-def _run(feed: DataFrame, current_trips: DataFrame, checkpoint: str,
+def _run(feed: DataFrame, current_trips: DataFrame, store: TableStore, checkpoint: str,
          apply: Callable[[DataFrame, DataFrame, int], None]):
-    """Give every batch that has landed to ``apply``, with the current trips; then stop
-    (``availableNow``)."""
-    trips = current_trips.select("trip_id", "start_timestamp").persist()
-    try:
-        query = (feed.writeStream
-                 .foreachBatch(lambda batch, batch_id: apply(batch, trips, batch_id))
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-    finally:
-        trips.unpersist()
+    """Give every batch that has landed to ``apply``, with the departures of the current
+    trips; then stop (``availableNow``).
+
+    The departures are stored, not cached: a cached table keeps one partition for each
+    shuffle partition, however small, and every batch would start a task for each."""
+    store.write(DEPARTURES, current_trips.select("trip_id", "start_timestamp"), uuid.uuid4().hex)
+    trips = store.read(DEPARTURES)
+    query = (feed.writeStream
+             .foreachBatch(lambda batch, batch_id: apply(batch, trips, batch_id))
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     return query
 
 
@@ -86,7 +89,7 @@ def run_refined_orders_upsert(spark: SparkSession, feed: DataFrame, store: Table
                               current_trips: DataFrame, checkpoint: str):
     """Process everything that has landed, then stop (``availableNow``)."""
     upsert = RefinedOrdersUpsert(store, checkpoint)
-    return _run(feed, current_trips, checkpoint, lambda batch, trips, batch_id:
+    return _run(feed, current_trips, store, checkpoint, lambda batch, trips, batch_id:
                 upsert(newest_deliveries(batch, trips), batch_id))
 
 
@@ -135,7 +138,7 @@ def run_daily_revenue(spark: SparkSession, feed: DataFrame, store: TableStore,
                       current_trips: DataFrame, checkpoint: str):
     """Apply everything that has landed, then stop (``availableNow``)."""
     correct = DailyRevenueCorrection(store, checkpoint)
-    return _run(feed, current_trips, checkpoint, lambda batch, trips, batch_id:
+    return _run(feed, current_trips, store, checkpoint, lambda batch, trips, batch_id:
                 correct(order_changes(batch, trips, store, batch_run_id(checkpoint, batch_id)), batch_id))
 
 
@@ -186,5 +189,5 @@ class HourlyLoadCounts:
 def run_hourly_load_counts(spark: SparkSession, feed: DataFrame, store: TableStore,
                            current_trips: DataFrame, checkpoint: str):
     """Count everything that has landed, then stop (``availableNow``)."""
-    return _run(feed, current_trips, checkpoint, lambda batch, trips, batch_id:
+    return _run(feed, current_trips, store, checkpoint, lambda batch, trips, batch_id:
                 HourlyLoadCounts(store, trips, checkpoint)(batch, batch_id))

@@ -119,6 +119,17 @@ def test_hourly_counts_take_late_rows_in(spark, scratch):
     assert [tuple(r) for r in counts] == [(1, 1, 0, 0), (3, 2, 1, 0)]
 
 
+def test_batches_read_stored_departures_in_few_files(spark, scratch):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        feed = Landing(spark, scratch, sb.run_daily_revenue)
+        feed.deliver((1, 5, 10, Decimal("10"), "1A", "Booked", T1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(feed.store.read(sb.DEPARTURES).inputFiles()) <= 2
+
+
 def test_sheet_rows_are_compared_with_rows_of_their_own_files(spark, scratch):
     store = TableStore(spark, scratch)
     text = "order_id,customer_id,trip_id,price,seat_number_assigned,status\n1,2,3,4.00,1A,Booked\n"
