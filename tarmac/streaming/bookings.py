@@ -147,8 +147,9 @@ def run_daily_revenue(spark: SparkSession, feed: DataFrame, store: TableStore,
 class HourlyLoadCounts:
     """``foreachBatch`` function counting deliveries per hour of load time.
 
-    Each batch logs its counts per hour and order, then republishes the hours
-    it touched from the log. No delivery is too late: it corrects its hour.
+    Each batch logs its counts per hour and order and whether an earlier batch had
+    that order in that hour; the published hours grow by these counts. No delivery is
+    too late: it corrects its hour.
     """
 
     def __init__(self, store: TableStore, current_trips: DataFrame, checkpoint: str = ""):
@@ -161,29 +162,35 @@ class HourlyLoadCounts:
         if self.store.committed_in(HOURLY_COUNTS, run_id):
             return
         if not self.store.committed_in(HOURLY_LOG, run_id):
-            late = F.coalesce(F.col("loaded_at") > F.col("start_timestamp"), F.lit(False))
-            counted = (batch.join(self.starts, "trip_id", "left")
-                       .groupBy(F.window("loaded_at", "1 hour").alias("hour"), "order_id")
-                       .agg(F.count(F.lit(1)).alias("n"),
-                            F.count_if(F.col("status").isNull()).alias("n_null"),
-                            F.count_if(late).alias("n_late")))
-            self.store.append(HOURLY_LOG, counted.select(
-                F.col("hour.start").alias("window_start"), "order_id", "n", "n_null", "n_late",
-                F.lit(run_id).alias("batch")), run_id)
-        log = self.store.read(HOURLY_LOG)
-        touched = log.filter(F.col("batch") == run_id).select("window_start").distinct()
-        per_order = (log.join(touched, "window_start", "left_semi").groupBy("window_start", "order_id")
-                     .agg(*(F.sum(c).alias(c) for c in ("n", "n_null", "n_late"))))
-        hours = per_order.groupBy("window_start").agg(
-            F.sum("n").cast("long").alias("n_rows"), F.count("order_id").alias("n_orders"),
-            F.sum("n_null").cast("long").alias("n_status_null"),
-            F.sum("n_late").cast("long").alias("n_late"))
-        hours = hours.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-                             .alias("window_end"), "n_rows", "n_orders", "n_status_null", "n_late")
+            self.store.append(HOURLY_LOG, self._per_order(batch).withColumn("batch", F.lit(run_id)), run_id)
+        hours = self.store.read(HOURLY_LOG).filter(F.col("batch") == run_id).select(
+            "window_start", F.col("n").alias("n_rows"), F.col("is_new").cast("long").alias("n_orders"),
+            F.col("n_null").alias("n_status_null"), "n_late")
         if self.store.exists(HOURLY_COUNTS):
-            hours = hours.unionByName(
-                self.store.read(HOURLY_COUNTS).join(touched, "window_start", "left_anti"))
-        self.store.write(HOURLY_COUNTS, hours, run_id)
+            hours = hours.unionByName(self.store.read(HOURLY_COUNTS).drop("window_end"))
+        totals = hours.groupBy("window_start").agg(
+            *(F.sum(c).alias(c) for c in ("n_rows", "n_orders", "n_status_null", "n_late")))
+        self.store.write(HOURLY_COUNTS, totals.select(
+            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+            "n_rows", "n_orders", "n_status_null", "n_late"), run_id)
+
+    def _per_order(self, batch: DataFrame) -> DataFrame:
+        """The batch's counts per hour and order; ``is_new`` marks orders that no earlier
+        batch had in that hour."""
+        late = F.coalesce(F.col("loaded_at") > F.col("start_timestamp"), F.lit(False))
+        counted = (batch.select("order_id", "trip_id", "status", "loaded_at").join(self.starts, "trip_id", "left")
+                   .groupBy(F.window("loaded_at", "1 hour").start.alias("window_start"), "order_id")
+                   .agg(F.count(F.lit(1)).alias("n"),
+                        F.count_if(F.col("status").isNull()).alias("n_null"),
+                        F.count_if(late).alias("n_late")))
+        is_new = F.col("order_id").isNotNull()
+        if self.store.exists(HOURLY_LOG):
+            seen = self.store.read(HOURLY_LOG).filter("is_new").select(
+                "window_start", "order_id", F.lit(True).alias("seen"))
+            # Ids compress so well that a small file can hold millions: too many to broadcast.
+            counted = counted.join(seen.hint("merge"), ["window_start", "order_id"], "left")
+            is_new = is_new & F.col("seen").isNull()
+        return counted.withColumn("is_new", is_new).drop("seen")
 
 
 def run_hourly_load_counts(spark: SparkSession, feed: DataFrame, store: TableStore,

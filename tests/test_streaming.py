@@ -119,6 +119,16 @@ def test_hourly_counts_take_late_rows_in(spark, scratch):
     assert [tuple(r) for r in counts] == [(1, 1, 0, 0), (3, 2, 1, 0)]
 
 
+def test_an_order_counts_once_an_hour_and_a_batch_logs_only_its_own_rows(spark, scratch):
+    store = TableStore(spark, scratch)
+    apply = sb.HourlyLoadCounts(store, _trips(spark))
+    for batch_id, orders in enumerate(((1, 2), (2, 3), (1, 3, 4))):
+        apply(_batch(spark, [(o, 5, 10, None, "1A", "Booked", T3) for o in orders]), batch_id)
+    assert tuple(store.read(sb.HOURLY_COUNTS).first())[2:] == (7, 4, 0, 0)
+    assert [tuple(r) for r in store.read(sb.HOURLY_LOG).filter("is_new").groupBy("batch").count()
+            .orderBy("batch").select("count").collect()] == [(2,), (1,), (1,)]
+
+
 def test_batches_read_stored_departures_in_few_files(spark, scratch):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "50")
