@@ -1,8 +1,9 @@
 """Carry new deliveries from staging through the keyed models.
 
-The latest delivery of every customer, trip and order is kept in staging tables.
-A run reads only the source rows delivered since the last run and merges them
-into staging. From there it works along the keys that they can affect:
+A run reads only the source rows delivered since the last run and adds the latest
+of each key to the staging tables. These only grow: the models hold all that a later
+run needs of earlier deliveries. From there it works along the keys that the new
+rows can affect:
 
 - trips with a new delivery;
 - orders with a new delivery, and those of trips that moved to another date;
@@ -34,6 +35,7 @@ from tarmac.sources.current import latest_by_key, tie_columns
 STAGED = ("customers", "trips", "bookings")
 MODEL_KEYS = {"trips_enriched": "trip_id", "orders_refined": "order_id",
               "customer_aggregations": "customer_id"}
+PROFILE = ("customer_id", "name", "customer_group_id", "email", "phone_number")
 
 # What each run covered, and what it changed; the latter marks a run as finished.
 WINDOWS = "staging_windows"
@@ -47,8 +49,9 @@ class StagedModels:
         self.store = store
         self._n_buckets = n_buckets
 
-    def staging(self, source: str) -> BucketedTable:
-        return BucketedTable(self.store, f"staging_{source}", KEYS[source], self._n_buckets)
+    def staging(self, source: str) -> DataFrame:
+        """The latest delivery of each key in every run so far."""
+        return self.store.read(f"staging_{source}")
 
     def model(self, name: str) -> BucketedTable:
         return BucketedTable(self.store, name, MODEL_KEYS[name], self._n_buckets)
@@ -95,15 +98,15 @@ class StagedModels:
         return {r["source"]: r.asDict() for r in store.read(WINDOWS).collect()}
 
     def _stage(self, source: DataFrame, name: str, window: dict, run_id: str) -> DataFrame:
-        """Merge a source's new rows into staging; returns the latest of each key."""
-        table = f"new_{name}"
+        """Add the latest new row of each key to a source's staging table; returns these rows."""
+        table, staging = f"new_{name}", f"staging_{name}"
         if not self.store.committed_in(table, run_id):
             delivered = _delivered(source, window["since"], window["until"])
             self.store.write(table, latest_by_key(
                 delivered, KEYS[name], tie_breakers=tie_columns(delivered, KEYS[name])), run_id)
-        new = self.store.read(table)
-        self.staging(name).upsert(new, run_id)
-        return new
+        if not self.store.committed_in(staging, run_id):
+            self.store.publish(staging, table, run_id, "append")
+        return self.store.read(table)
 
     def _apply(self, name: str, rebuilt: DataFrame, run_id: str) -> None:
         """Store how rebuilt rows differ from the model's, then write those that do."""
@@ -117,13 +120,16 @@ class StagedModels:
         self._apply("trips_enriched", trips.enrich_trips(new_trips, params.run_ts), run_id)
 
     def _update_orders(self, new_orders: DataFrame, params: RunParams, run_id: str) -> None:
-        moved = self.store.read("trips_enriched_changes").filter(
-            (F.col("change") == INSERTED) | F.array_contains("changed_columns", "flight_date"))
-        of_moved = (self.staging("bookings").read()
-                    .join(moved.select(F.col("key_value").alias("trip_id")), "trip_id", "left_semi")
-                    .join(new_orders.select("order_id"), "order_id", "left_anti"))
+        affected, model = new_orders.drop("loaded_at"), self.model("orders_refined")
+        if model.exists():
+            moved = self.store.read("trips_enriched_changes").filter(
+                (F.col("change") == INSERTED) | F.array_contains("changed_columns", "flight_date"))
+            affected = affected.unionByName(
+                model.read().select(*affected.columns)
+                .join(moved.select(F.col("key_value").alias("trip_id")), "trip_id", "left_semi")
+                .join(new_orders.select("order_id"), "order_id", "left_anti"))
         self._apply("orders_refined", orders.orders_refined(
-            new_orders.unionByName(of_moved), self.model("trips_enriched").read(), params.run_ts), run_id)
+            affected, self.model("trips_enriched").read(), params.run_ts), run_id)
 
     def _update_customers(self, new_customers: DataFrame, params: RunParams, run_id: str,
                           restate: bool) -> None:
@@ -136,11 +142,15 @@ class StagedModels:
         # pushed below the aggregate where the touched ids are few.
         metrics = customers.customer_order_metrics(self.model("orders_refined").read()) \
             .join(touched, "customer_id", "left_semi")
-        profiles = self.staging("customers").read().join(touched, "customer_id", "left_semi")
+        profiles, model = new_customers.select(*PROFILE), self.model("customer_aggregations")
+        if model.exists():
+            profiles = profiles.unionByName(
+                model.read().select(*PROFILE).join(touched, "customer_id", "left_semi")
+                .join(new_customers.select("customer_id"), "customer_id", "left_anti"))
         rebuilt = customers.customers_with_metrics(
             profiles, customers.classify_customers(metrics, params.as_of), params.as_of, params.run_ts)
         if restate:
-            others = self.model("customer_aggregations").read().join(touched, "customer_id", "left_anti")
+            others = model.read().join(touched, "customer_id", "left_anti")
             rebuilt = rebuilt.unionByName(customers.restated(others, params.as_of, params.run_ts))
         self._apply("customer_aggregations", rebuilt, run_id)
 

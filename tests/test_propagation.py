@@ -144,6 +144,18 @@ def test_stopped_run_continues_and_loses_nothing(spark, scratch, monkeypatch):
     equals_full_build(resumed, sources, PARAMS)
 
 
+def test_staging_grows_by_the_new_rows_alone(spark, scratch):
+    rows = base_rows()
+    store = TableStore(spark, scratch)
+    staged = StagedModels(store, n_buckets=4)
+    staged.update(sources_from(spark, rows), PARAMS)
+    before = set(staged.staging("bookings").inputFiles())
+    rows["bookings"] += [(1, 3, 1, Decimal("100"), "12A", "Finished", LATER)]
+    staged.update(sources_from(spark, rows), later(PARAMS, 1))
+    assert before < set(staged.staging("bookings").inputFiles())
+    assert [c["row_count"] for c in store.commits("staging_bookings")][1:] == [1]
+
+
 def test_later_deliveries_equal_a_full_build(spark, sf0001, scratch):
     staged = StagedModels(TableStore(spark, scratch), n_buckets=4)
     sources, params = Sources(spark, sf0001), RunParams()
