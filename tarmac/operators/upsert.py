@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import storage_root
+
 
 def high_water_mark(target: DataFrame, column: str = "updated_at") -> dt.datetime | None:
     """The target's greatest ``column`` value in UTC; None for an empty target."""
@@ -29,6 +31,25 @@ def upsert(target: DataFrame, delta: DataFrame, key: str | list[str]) -> DataFra
     return kept.unionByName(delta.select(*target.columns))
 
 
+def upsert_large(target: DataFrame, delta: DataFrame, key: str,
+                 delta_keys: DataFrame | None = None) -> DataFrame:
+    """``upsert`` into a large stored table, of which a delta often replaces little.
+
+    Only keys are compared first. Those that both sides have are stored, so Spark
+    knows their size before it plans the rest: it broadcasts a few and leaves the
+    target's rows where they are, or shuffles both sides if there are many.
+    ``delta_keys`` gives the delta's keys where they can be read without building
+    its rows; they may repeat.
+    """
+    keys = (delta if delta_keys is None else delta_keys).select(key)
+    path = f"{storage_root(target.sparkSession)}/replaced_keys"
+    # Uncompressed, the files are as large as the keys will be in memory.
+    (target.select(key).join(keys, key, "left_semi")
+     .write.option("compression", "none").parquet(path))
+    replaced = target.sparkSession.read.schema(target.select(key).schema).parquet(path)
+    return target.join(replaced, key, "left_anti").unionByName(delta.select(*target.columns))
+
+
 def duplicate_keys(delta: DataFrame, key: str | list[str]) -> DataFrame:
     """Key values occurring more than once in a delta (empty when valid)."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac import functions as tf
 from tarmac.config import RunParams
-from tarmac.operators.upsert import high_water_mark, upsert
+from tarmac.operators.upsert import high_water_mark, upsert, upsert_large
 from tarmac.plans import calendar, customers, daily, orders, trips
 from tarmac.sources import Sources, current_bookings, current_customers, current_trips
 from tarmac.sources.current import latest_by_key
@@ -34,7 +34,7 @@ def refresh_orders_refined(target: DataFrame | None, sources: Sources,
     # the scan itself can skip the older ones.
     new = sources.bookings.filter(F.col("loaded_at") > tf.instant(mark))
     delta = orders.orders_refined(current_bookings(new), cur_trips, params.run_ts)
-    return upsert(target, delta, "order_id")
+    return upsert_large(target, delta, "order_id", new)
 
 
 def refresh_trips_enriched(target: DataFrame | None, sources: Sources,
@@ -85,7 +85,7 @@ def refresh_mart_orders(target: DataFrame | None, refined_orders: DataFrame,
     if target is None:
         return orders.mart_orders(refined_orders, params.run_ts)
     recent = orders.recent_orders(refined_orders, params.as_of, params.order_lookback_days)
-    return upsert(target, orders.mart_orders(recent, params.run_ts), "order_id")
+    return upsert_large(target, orders.mart_orders(recent, params.run_ts), "order_id")
 
 
 def refresh_mart_trips(target: DataFrame | None, enriched_trips: DataFrame,

@@ -7,11 +7,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.config import RunParams
 from tarmac.operators.upsert import duplicate_keys, upsert
 from tarmac.plans import incremental
 from tarmac.plans.models import ModelSet
+from tarmac.plans.orders import mart_orders
 from tests.scenario import AS_OF, LOADED, START, base_rows, sources_from, ts
 
 T = dt.datetime(2024, 8, 9, 12, 0)
@@ -219,3 +221,29 @@ print(spark.range(1).select(tf.instant(dt.datetime(2026, 7, 1)).cast("string")).
     ran = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=120,
                          env=os.environ | {"TZ": "America/New_York"}, check=True)
     assert ran.stdout.strip().endswith("2026-07-01 00:00:00")
+
+
+def test_refresh_shuffles_no_stored_rows_where_few_are_replaced(spark, scratch):
+    # Made-up marts of one row per order; ten orders have moved to a coming flight.
+    moved = F.col("order_id") % 2000 == 7
+    refined = spark.range(20_000).select(
+        F.col("id").alias("order_id"), F.xxhash64("id").alias("customer_id"), F.lit(1).alias("trip_id"),
+        F.lit(dt.date(2024, 8, 1)).alias("flight_date"), F.lit(Decimal("9.50")).alias("price"),
+        F.lit("1A").alias("seat_number_assigned"), F.lit("Booked").alias("status"),
+        F.lit(1).alias("seat_row"), F.lit("A").alias("seat_position"),
+        F.lit(False).alias("is_completed"), F.lit(False).alias("is_cancelled"))
+    mart_orders(refined, T).coalesce(1).write.parquet(f"{scratch}/mart")
+    (refined.withColumn("flight_date", F.when(moved, F.lit(AS_OF)).otherwise(F.col("flight_date")))
+     .coalesce(1).write.parquet(f"{scratch}/refined"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        mart = incremental.refresh_mart_orders(
+            spark.read.parquet(f"{scratch}/mart"), spark.read.parquet(f"{scratch}/refined"), RUN)
+        plan = mart._jdf.queryExecution().executedPlan().toString()
+        counts = {r[0]: r[1] for r in mart.groupBy("updated_at").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    assert counts == {T: 19_990, LATER: 10}
+    assert mart.select("order_id").distinct().count() == 20_000
