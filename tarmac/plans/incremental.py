@@ -44,12 +44,12 @@ def refresh_trips_enriched(target: DataFrame | None, sources: Sources,
     mark = None if target is None else high_water_mark(target)
     if mark is None:
         return trips.enrich_trips(current_trips(sources.trips), params.run_ts)
-    new = current_trips(sources.trips.filter(F.col("loaded_at") > tf.instant(mark)))
-    fresh = trips.enrich_trips(new, params.run_ts)
+    new = sources.trips.filter(F.col("loaded_at") > tf.instant(mark))
     # Open trips without a new delivery are as stored but for their stamp.
-    still_open = (trips.open_trips(target, params.as_of).join(new, "trip_id", "left_anti")
-                  .withColumn("updated_at", tf.instant(params.run_ts)))
-    return upsert(target, fresh.unionByName(still_open.select(*fresh.columns)), "trip_id")
+    restamped = target.withColumn("updated_at", F.when(
+        trips.is_open(params.as_of), tf.instant(params.run_ts)).otherwise(F.col("updated_at")))
+    return upsert_large(restamped, trips.enrich_trips(current_trips(new), params.run_ts),
+                        "trip_id", new)
 
 
 def customers_to_refresh(refined_orders: DataFrame, cur_customers: DataFrame, mark) -> DataFrame:
@@ -93,8 +93,8 @@ def refresh_mart_trips(target: DataFrame | None, enriched_trips: DataFrame,
     """Upsert enriched trips not ended by ``as_of`` into the trip mart."""
     if target is None:
         return trips.mart_trips(enriched_trips, params.run_ts)
-    return upsert(target, trips.mart_trips(trips.open_trips(enriched_trips, params.as_of),
-                                           params.run_ts), "trip_id")
+    return upsert_large(target, trips.mart_trips(trips.open_trips(enriched_trips, params.as_of),
+                                                 params.run_ts), "trip_id")
 
 
 # Daily table ----------------------------------------------------------------
