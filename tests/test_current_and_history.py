@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tarmac.operators import history
+from tarmac.sources import Sources, current_bookings
 from tarmac.sources.current import latest_by_key
 
 T1, T2, T3, T4 = (dt.datetime(2024, 1, d) for d in (1, 2, 3, 4))
@@ -69,3 +70,22 @@ def test_schedule_changes(spark):
     got = sorted(tuple(r) for r in history.schedule_changes(df).collect())
     assert got == [(1, T3, s, s + later, e, e + later, 90),
                    (1, T4, s + later, s + later, e + later, None, 0)]
+
+
+def test_a_larger_feed_gets_more_tasks(spark):
+    # Made-up deliveries, with sizes that make this feed a large one.
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}
+    feed = spark.range(100_000).selectExpr(
+        "xxhash64(id) AS order_id", "id AS trip_id", "1.5 AS price", "'Booked' AS status",
+        "timestamp_seconds(id) AS loaded_at")
+    Sources.from_frames(spark, {})  # sets how much one task reads
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        tasks = current_bookings(feed).rdd.getNumPartitions()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert tasks > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
