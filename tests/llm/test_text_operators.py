@@ -158,6 +158,19 @@ def test_large_groups_of_near_copies_and_shared_passages_equal_a_comparison_of_a
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_classes(texts)
 
 
+def test_edited_copies_of_one_text_do_not_form_all_pairs(spark):
+    # Made-up rows of 146 shingles: each has 12 leading ones of a common original, which
+    # is too few for a link, and four that it shares with one other row only.
+    count = 200
+    columns = [(row, pos, f"{row // 2}-{pos}" if pos < 4 else f"common-{pos}")
+               for row in range(count) for pos in (0, 1, 2, 3, *range(18, 30))]
+    rows = spark.createDataFrame(columns, "set long, pos int, key string").selectExpr(
+        "*", "146L AS n", "30L AS prefix", "set AS part")
+    meeting = shingle_join._meeting(shingle_join._mixed_columns(rows), 80)
+    pairs = {(r["a"], r["b"]) for r in meeting.collect()}
+    assert pairs == {(row, row + 1) for row in range(0, count, 2)}
+
+
 def test_texts_under_one_id_keep_their_own_classes(spark):
     # Made-up texts; two of them share an id, and each has a near copy.
     a, b = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
