@@ -179,6 +179,15 @@ def test_texts_under_one_id_keep_their_own_classes(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in rows) == [(1, 1), (1, 1), (2, 1), (3, 1)]
 
 
+def test_the_pipeline_deletes_repeated_passages_of_over_fifty_words(spark):
+    # Made-up texts: 51 words of 305 bytes stand in two of them, between words of their own.
+    passage = " ".join(f"pas{i:02}" for i in range(51))
+    own = [" ".join(f"{name}{i}" for i in range(80)) for name in ("ab", "cd", "ef")]
+    texts = [f"{own[0]} {passage} end", f"{passage} {own[1]}", own[2]]
+    kept = corpus_pipeline.delete_repeated_text(spark, frame(spark, texts), "").orderBy("doc_id").collect()
+    assert [r["text"].split() for r in kept] == [[*own[0].split(), "end"], own[1].split(), own[2].split()]
+
+
 def test_a_document_delivered_twice_is_kept_once(spark):
     # Made-up texts, long enough for their strings to count as repeated.
     a, b, c = (" ".join(f"{name}{i}" for i in range(200)) for name in "abc")
